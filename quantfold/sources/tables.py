@@ -49,6 +49,7 @@ class VersionedTables:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self.log_path = f"{self.path}/_versions"
+        self._known: Version | None = None  # the version this object last published
 
     def versions(self) -> list[Version]:
         try:
@@ -60,6 +61,8 @@ class VersionedTables:
         return [Version(r.seq, r.version, json.loads(r.tables), json.loads(r.meta or "{}")) for r in rows]
 
     def current(self) -> Version | None:
+        if self._known is not None:
+            return self._known
         vs = self.versions()
         return vs[-1] if vs else None
 
@@ -87,6 +90,7 @@ class VersionedTables:
             .write.mode("append")
             .parquet(self.log_path)
         )
+        self._known = version
         return version
 
     def read(self, name: str, schema: T.StructType | None = None, version: Version | None = None,
@@ -97,7 +101,12 @@ class VersionedTables:
         reader = self.spark.read.format(fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(v.tables[name])
+        # Each part is its own partitioned folder, so parts are scanned one by one and unioned.
+        parts = [reader.load(p) for p in v.tables[name]]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
 
 def publish_table(spark: SparkSession, path: str, df: DataFrame, name: str = "data",
