@@ -9,6 +9,7 @@ from quantfold.operators.enrich import daily_sentiment, enrich_bars, strategy_sc
 from quantfold.operators.factors import FACTOR_NAMES, LABEL_NAMES, feature_matrix
 from quantfold.operators.ingest import replay_landings
 from quantfold.operators.panel import Store, build_store
+from quantfold.session import shared_dir
 from quantfold.sources.landings import Landings
 
 
@@ -21,6 +22,7 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        shared_dir(spark)  # checkpoints below cut the lineage of the derived tables
         self.landings = Landings(spark, root)
         self._cache: dict[str, object] = {}
 

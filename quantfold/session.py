@@ -27,21 +27,28 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
-
-    Jobs write their tables (bar table, store versions, run records, stream
-    checkpoints) below it, so that every executor and a restarted driver see
-    them.  The setting is read from the session; it is an error when unset.
+    """The cluster-wide folder jobs write their tables to.
+
+    It is ``spark.checkpoint.dir`` when the session names one (the checkpoint
+    directory set on the context counts too).  Otherwise a folder below the
+    SQL warehouse is used and registered as the checkpoint directory, since the
+    warehouse is shared storage wherever tables are.  Jobs write their bar
+    tables, store versions, run records and stream checkpoints below it, so
+    that every executor and a restarted driver see them.
     """
     sc = spark.sparkContext
     conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
     ckpt = sc.getCheckpointDir()
-    if ckpt:
+    if conf_dir:
+        base = conf_dir.rstrip("/")
+    elif ckpt:
         # setCheckpointDir appends a random sub-folder; write next to it.
-        return ckpt.rstrip("/").rsplit("/", 1)[0]
-    raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder to write their tables")
+        base = ckpt.rstrip("/").rsplit("/", 1)[0]
+    else:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quantfold"
+    if not ckpt:
+        sc.setCheckpointDir(f"{base}/checkpoints")
+    return base
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
