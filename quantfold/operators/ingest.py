@@ -111,9 +111,10 @@ def history_fetch_bars(history: DataFrame) -> DataFrame:
     when that cell is a finite number, else this row's open.
     """
     n = vendor_number
-    fetch = Window.partitionBy("requested_code", "fetched_at").orderBy(
-        "trade_date", "open", "close", "high", "low", "volume", "amount", "change_pct", "change_amt", "turnover_rate"
-    )
+    # Rows of one date are ordered by their raw cells too (NULLs last), so that
+    # conflicting copies of a date always chain the same way.
+    order = ["trade_date", "open", "close", "high", "low", "volume", "amount", "change_pct", "change_amt", "turnover_rate"]
+    fetch = Window.partitionBy("requested_code", "fetched_at").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     prev_close = n(F.lag("close").over(fetch), fill=None)
     return (
         history.withColumn("trade_date", F.try_to_date("date", "yyyy-MM-dd"))
@@ -156,7 +157,8 @@ def index_landing_bars(index: DataFrame, code: str = INDEX_CODE) -> DataFrame:
     (this row's open for the first row); change and percent change follow.
     ``vol`` keeps NULLs, ``amount`` and ``turnover_rate`` are 0.
     """
-    w = Window.partitionBy("fetched_at").orderBy("date", "open", "high", "low", "close", "volume")
+    order = ["date", "open", "high", "low", "close", "volume"]
+    w = Window.partitionBy("fetched_at").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     pre = F.coalesce(F.lag("close").over(w), F.col("open"))
     return (
         index.withColumn("pre_close", pre)

@@ -156,6 +156,240 @@ WHERE o.close <> n.close
 """
 
 
+# ---------------------------------------------------------------------------------------------
+# The bar table after replaying every landing, and the tables derived from it.  Each constant
+# below is a list of named subqueries; ``_query`` joins them under one WITH RECURSIVE clause.
+
+_NORM = "upper(regexp_replace(translate({c}, '/\\', '__'), '^\\s+|\\s+$', '', 'g'))"
+_FIELDS = ["open", "close", "high", "low", "volume", "amount", "factor", "turnover", "sentiment",
+           "sector_score", "total_score"]
+_FACTORS = ["amplitude", "lower_shadow_ratio", "turnover", "turnover_ratio_5d", "vol_shrink_20d",
+            "return_20d", "volatility_20d", "rsi_sim_14"]
+
+BARS_CTES = [
+    f"hist_rows AS ({HISTORY_ROWS})",
+    f"index_rows AS ({INDEX_ROWS})",
+    f"""event_rows AS (
+  SELECT ts_code, fetched_at AS t, 0 AS kind, {BAR_COLUMNS_SQL.replace('ts_code, ', '')} FROM hist_rows
+  UNION ALL
+  SELECT ts_code, fetched_at AS t, 1 AS kind, {BAR_COLUMNS_SQL.replace('ts_code, ', '')} FROM index_rows)""",
+    """events AS (
+  SELECT ts_code, t, kind, lead(t) OVER (PARTITION BY ts_code ORDER BY t, kind) AS next_t
+  FROM (SELECT DISTINCT ts_code, t, kind FROM event_rows))""",
+    """final_event_rows AS (
+  SELECT r.* FROM event_rows r SEMI JOIN (SELECT ts_code, t, kind FROM events WHERE next_t IS NULL) e
+  USING (ts_code, t, kind))""",
+    f"snap AS ({SNAPSHOT_BARS_SELECT}, load_date, fetched_at FROM spot_snapshots)",
+    "landings AS (SELECT DISTINCT load_date, fetched_at FROM spot_snapshots)",
+    "live AS (SELECT DISTINCT r.trade_date, e.t, e.next_t FROM event_rows r JOIN events e USING (ts_code, t, kind))",
+    """blocked AS (
+  SELECT l.load_date, l.fetched_at FROM landings l
+  WHERE EXISTS (SELECT 1 FROM live v WHERE v.trade_date = l.load_date AND v.t <= l.fetched_at
+                AND (v.next_t IS NULL OR v.next_t > l.fetched_at)))""",
+    """next_rep AS (
+  SELECT c.load_date, c.fetched_at, c.ts_code, min(e.t) AS replaced_at
+  FROM (SELECT DISTINCT load_date, fetched_at, code AS ts_code FROM spot_snapshots) c
+  LEFT JOIN events e ON e.ts_code = c.ts_code AND e.t > c.fetched_at
+  GROUP BY c.load_date, c.fetched_at, c.ts_code)""",
+    """alive AS (
+  SELECT load_date, fetched_at,
+         CASE WHEN count(replaced_at) < count(*) THEN TIMESTAMP '9999-12-31 00:00:00' ELSE max(replaced_at) END
+           AS alive_until
+  FROM next_rep GROUP BY load_date, fetched_at)""",
+    """items AS (
+  SELECT l.load_date, l.fetched_at, b.load_date IS NOT NULL AS is_blocked,
+         coalesce(a.alive_until, TIMESTAMP '9999-12-31 00:00:00') AS alive_until,
+         row_number() OVER (PARTITION BY l.load_date ORDER BY l.fetched_at) AS rn
+  FROM landings l LEFT JOIN blocked b USING (load_date, fetched_at) LEFT JOIN alive a USING (load_date, fetched_at))""",
+    """fold(load_date, rn, fetched_at, loads, alive) AS (
+  SELECT load_date, rn, fetched_at, NOT is_blocked, CASE WHEN NOT is_blocked THEN alive_until END
+  FROM items WHERE rn = 1
+  UNION ALL
+  SELECT i.load_date, i.rn, i.fetched_at,
+         NOT i.is_blocked AND (f.alive IS NULL OR f.alive <= i.fetched_at),
+         CASE WHEN NOT i.is_blocked AND (f.alive IS NULL OR f.alive <= i.fetched_at)
+              THEN greatest(coalesce(f.alive, i.alive_until), i.alive_until) ELSE f.alive END
+  FROM fold f JOIN items i ON i.load_date = f.load_date AND i.rn = f.rn + 1)""",
+    f"""bars AS (
+  SELECT {BAR_COLUMNS_SQL} FROM final_event_rows
+  UNION ALL
+  SELECT {BAR_COLUMNS_SQL} FROM snap s
+  WHERE (s.load_date, s.fetched_at) IN (SELECT load_date, fetched_at FROM fold WHERE loads)
+    AND (s.load_date, s.fetched_at, s.ts_code) IN
+        (SELECT load_date, fetched_at, ts_code FROM next_rep WHERE replaced_at IS NULL))""",
+]
+
+ENRICHED_CTES = BARS_CTES + [
+    f"sentiment AS ({DAILY_NEWS_SENTIMENT})",
+    f"alpha AS ({STRATEGY_ALPHA_SCORES})",
+    """enriched AS (
+  SELECT b.ts_code AS symbol, b.trade_date AS date, b.open, b.close, b.high, b.low, b.vol AS volume, b.amount,
+         1.0 AS factor, coalesce(b.turnover_rate, 0.0) AS turnover, coalesce(s.sentiment, 0.0) AS sentiment,
+         coalesce(a.sector_score, 0.0) AS sector_score, coalesce(a.total_score, 0.0) AS total_score
+  FROM bars b LEFT JOIN sentiment s USING (ts_code, trade_date) LEFT JOIN alpha a USING (ts_code, trade_date))""",
+]
+
+_F32 = ", ".join(f"CAST(CAST({f} AS FLOAT) AS DOUBLE) AS {f}" for f in _FIELDS)
+_ORDER = ", ".join(f"{f} NULLS FIRST" for f in _FIELDS)
+PANEL_CTES = ENRICHED_CTES + [
+    """calendar AS (
+  SELECT date, CAST(row_number() OVER (ORDER BY date) - 1 AS INTEGER) AS session
+  FROM (SELECT DISTINCT date FROM enriched WHERE date IS NOT NULL))""",
+    f"""ranges AS (
+  SELECT {_NORM.format(c='symbol')} AS symbol, min(date) AS start_date, max(date) AS end_date
+  FROM enriched WHERE date IS NOT NULL GROUP BY 1)""",
+    f"""vals AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY {_ORDER}) AS rn
+    FROM (SELECT {_NORM.format(c='symbol')} AS symbol, date, {_F32} FROM enriched WHERE date IS NOT NULL))
+  WHERE rn = 1)""",
+    f"""panel AS (
+  SELECT r.symbol, c.date, c.session, {', '.join('v.' + f for f in _FIELDS)}
+  FROM ranges r JOIN calendar c ON c.date BETWEEN r.start_date AND r.end_date
+  LEFT JOIN vals v ON v.symbol = r.symbol AND v.date = c.date)""",
+]
+
+FACTOR_CTES = PANEL_CTES + [
+    """fl AS (
+  SELECT symbol, date, session, close,
+         (high - low) / nullif(lag(close, 1) OVER w, 0) AS amplitude,
+         ((CASE WHEN open < close THEN open ELSE close END) - low) / nullif(close, 0) AS lower_shadow_ratio,
+         turnover,
+         turnover / nullif(avg(turnover) OVER w5, 0) AS turnover_ratio_5d,
+         volume / nullif(avg(volume) OVER w20, 0) AS vol_shrink_20d,
+         close / nullif(lag(close, 20) OVER w, 0) - 1 AS return_20d,
+         stddev_samp(close) OVER w20 / nullif(avg(close) OVER w20, 0) AS volatility_20d,
+         avg(CASE WHEN close > open THEN 1.0 ELSE 0.0 END) OVER w14 / 14 AS rsi_sim_14,
+         lead(high, 1) OVER w / nullif(close, 0) - 1 AS label_max_ret,
+         lead(close, 1) OVER w / nullif(close, 0) - 1 AS label_next_ret
+  FROM panel
+  WINDOW w AS (PARTITION BY symbol ORDER BY session),
+         w5 AS (PARTITION BY symbol ORDER BY session ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY symbol ORDER BY session ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+         w20 AS (PARTITION BY symbol ORDER BY session ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))""",
+    """labels AS (
+  SELECT symbol, date, label_max_ret, CAST(CASE WHEN label_max_ret > 0.04 THEN 1 ELSE 0 END AS INTEGER) AS label_class,
+         label_next_ret FROM fl)""",
+    """scores AS (
+  SELECT symbol, date, floor((lower_shadow_ratio - return_20d) * 1e6 + 0.5) / 1e6 AS score FROM fl
+  WHERE symbol <> 'SH000300' AND lower_shadow_ratio IS NOT NULL AND return_20d IS NOT NULL)""",
+]
+
+
+def _query(ctes: list[str], select: str) -> str:
+    return "WITH RECURSIVE " + ",\n".join(ctes) + "\n" + select
+
+
+STOCK_DAILY_BUILD = _query(BARS_CTES, f"SELECT {BAR_COLUMNS_SQL} FROM bars")
+
+BAR_COUNTS_BY_DATE = _query(BARS_CTES, """
+SELECT trade_date, count(*) AS rows, count(DISTINCT ts_code) AS codes,
+       count(*) FILTER (WHERE ts_code = 'SH000300') AS index_rows
+FROM bars GROUP BY ROLLUP (trade_date)""")
+
+DUPLICATE_BAR_KEYS = _query(BARS_CTES, f"""
+SELECT ts_code, trade_date, sum(n) AS copies, count(*) AS versions
+FROM (SELECT {BAR_COLUMNS_SQL}, count(*) AS n FROM bars GROUP BY ALL)
+GROUP BY ts_code, trade_date HAVING sum(n) > 1""")
+
+ENRICHED_BARS = _query(ENRICHED_CTES, "SELECT * FROM enriched")
+
+TRADING_CALENDAR = _query(PANEL_CTES, "SELECT date, session FROM calendar")
+
+INSTRUMENT_RANGES = _query(PANEL_CTES, "SELECT symbol, start_date, end_date FROM ranges")
+
+PANEL_STORE_BUILD = _query(PANEL_CTES, "SELECT * FROM panel")
+
+LATEST_CROSS_SECTION = _query(PANEL_CTES, "SELECT * FROM panel WHERE date = (SELECT max(date) FROM panel)")
+
+SUSPENSION_GAP_REPORT = _query(PANEL_CTES, """
+SELECT symbol, count(*) AS sessions, count(*) FILTER (WHERE close IS NULL) AS gap_sessions,
+       coalesce((SELECT max(n) FROM (SELECT count(*) AS n FROM (
+            SELECT session - row_number() OVER (ORDER BY session) AS g FROM panel q
+            WHERE q.symbol = p.symbol AND q.close IS NULL) GROUP BY g)), 0) AS longest_gap,
+       count(*) FILTER (WHERE close IS NULL) / count(*) AS gap_share
+FROM panel p GROUP BY symbol""")
+
+WARMUP_PANEL_SLICE = _query(PANEL_CTES, """
+SELECT *, date BETWEEN DATE '2024-07-01' AND DATE '2025-12-30' AS in_range FROM panel
+WHERE session >= (SELECT min(session) FROM calendar WHERE date >= DATE '2024-07-01') - 20
+  AND session <= (SELECT max(session) FROM calendar WHERE date <= DATE '2025-12-30') + 1""")
+
+FACTOR_MATRIX = _query(FACTOR_CTES, f"SELECT symbol, date, session, {', '.join(_FACTORS)} FROM fl")
+
+FORWARD_LABELS = _query(FACTOR_CTES, "SELECT * FROM labels")
+
+LOWER_SHADOW_TOP10 = _query(FACTOR_CTES, f"""
+SELECT CAST(row_number() OVER (ORDER BY lower_shadow_ratio DESC, symbol) AS INTEGER) AS rank, symbol, date,
+       {', '.join(_FACTORS)}
+FROM fl WHERE date = (SELECT max(date) FROM panel) AND symbol <> 'SH000300' AND close IS NOT NULL
+  AND lower_shadow_ratio IS NOT NULL
+ORDER BY lower_shadow_ratio DESC, symbol LIMIT 10""")
+
+FORMULA_SCORES = _query(FACTOR_CTES, "SELECT * FROM scores")
+
+FORMULA_SCORE_AUC = _query(FACTOR_CTES + [
+    """t AS (
+  SELECT s.score, l.label_class AS y FROM scores s JOIN labels l USING (symbol, date)
+  WHERE s.date BETWEEN DATE '2024-07-01' AND DATE '2025-12-31' AND l.label_max_ret IS NOT NULL)""",
+    "r AS (SELECT y, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2.0 AS rk FROM t)",
+], """
+SELECT CASE WHEN sum(y) > 0 AND sum(1 - y) > 0
+            THEN (sum(rk) FILTER (WHERE y = 1) - sum(y) * (sum(y) + 1) / 2.0) / (sum(y) * sum(1 - y)) END AS auc,
+       CAST(coalesce(sum(y), 0) AS BIGINT) AS positives, CAST(coalesce(sum(1 - y), 0) AS BIGINT) AS negatives
+FROM r""")
+
+DAILY_TOP5_SCORES = _query(FACTOR_CTES, """
+SELECT date, CAST(rank AS INTEGER) AS rank, symbol, score FROM (
+  SELECT date, symbol, score, row_number() OVER (PARTITION BY date ORDER BY score DESC, symbol) AS rank
+  FROM scores) WHERE rank <= 5""")
+
+TRADABILITY_MASK = _query(PANEL_CTES + [
+    """moves AS (
+  SELECT symbol, date, session, close,
+         close / nullif(last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY session
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) - 1 AS move
+  FROM panel WHERE symbol <> 'SH000300')""",
+], """
+SELECT symbol, date, move, close IS NOT NULL AND (move IS NULL OR move < 0.095) AS can_buy,
+       close IS NOT NULL AND (move IS NULL OR move > -0.095) AS can_sell
+FROM moves""")
+
+LIMIT_MOVE_COUNTS = _query(PANEL_CTES + [
+    """moves AS (
+  SELECT symbol, date, session, close,
+         close / nullif(last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY session
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) - 1 AS move
+  FROM panel WHERE symbol <> 'SH000300')""",
+], """
+SELECT date, count(*) AS traded, count(*) FILTER (WHERE move >= 0.095) AS limit_up,
+       count(*) FILTER (WHERE move <= -0.095) AS limit_down,
+       count(*) FILTER (WHERE NOT (move IS NULL OR move < 0.095)) AS blocked_buys
+FROM moves WHERE close IS NOT NULL GROUP BY date""")
+
+CLASS_BALANCE = _query(FACTOR_CTES, """
+SELECT CASE WHEN date < DATE '2024-07-01' THEN 'train' ELSE 'test' END AS split, count(*) AS samples,
+       avg(label_class) AS positive_rate
+FROM labels WHERE symbol <> 'SH000300' AND date BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'
+  AND label_max_ret IS NOT NULL
+GROUP BY 1""")
+
+DATE_SEGMENTS = _query(PANEL_CTES + [
+    "runs AS (SELECT DISTINCT * FROM run_configs)",
+    """segs AS (
+  SELECT run_id, 'train' AS segment, train_start AS s, train_end AS e FROM runs
+  UNION ALL SELECT run_id, 'valid', test_start, test_end FROM runs
+  UNION ALL SELECT run_id, 'test', test_start, test_end FROM runs)""",
+], "SELECT run_id, segment, c.date FROM segs JOIN calendar c ON c.date BETWEEN s AND e")
+
+BENCHMARK_DAILY_RETURNS = _query(PANEL_CTES + [
+    """idx AS (SELECT session, close / nullif(lag(close) OVER (ORDER BY session), 0) - 1 AS bench
+               FROM panel WHERE symbol = 'SH000300')""",
+], """
+SELECT c.date, i.bench FROM calendar c LEFT JOIN idx i USING (session)
+WHERE c.date BETWEEN DATE '2024-07-01' AND DATE '2025-12-30'""")
+
+
 def reference_sql() -> dict[str, str]:
     """Job name → reference SQL, for the jobs that have one."""
     return {
@@ -171,4 +405,27 @@ def reference_sql() -> dict[str, str]:
         "news_sentiment_stream": DAILY_NEWS_SENTIMENT,
         "alpha_scores_stream": STRATEGY_ALPHA_SCORES,
         "snapshot_stream_load": SNAPSHOT_DAILY_LOAD,
+        "stock_daily_build": STOCK_DAILY_BUILD,
+        "bar_counts_by_date": BAR_COUNTS_BY_DATE,
+        "duplicate_bar_keys": DUPLICATE_BAR_KEYS,
+        "enriched_bars": ENRICHED_BARS,
+        "symbol_csv_export": ENRICHED_BARS,
+        "trading_calendar": TRADING_CALENDAR,
+        "instrument_ranges": INSTRUMENT_RANGES,
+        "panel_store_build": PANEL_STORE_BUILD,
+        "landing_to_panel_store": PANEL_STORE_BUILD,
+        "latest_cross_section": LATEST_CROSS_SECTION,
+        "suspension_gap_report": SUSPENSION_GAP_REPORT,
+        "warmup_panel_slice": WARMUP_PANEL_SLICE,
+        "factor_matrix": FACTOR_MATRIX,
+        "forward_labels": FORWARD_LABELS,
+        "lower_shadow_top10": LOWER_SHADOW_TOP10,
+        "formula_scores": FORMULA_SCORES,
+        "formula_score_auc": FORMULA_SCORE_AUC,
+        "daily_top5_scores": DAILY_TOP5_SCORES,
+        "tradability_mask": TRADABILITY_MASK,
+        "limit_move_counts": LIMIT_MOVE_COUNTS,
+        "class_balance": CLASS_BALANCE,
+        "date_segments": DATE_SEGMENTS,
+        "benchmark_daily_returns": BENCHMARK_DAILY_RETURNS,
     }
