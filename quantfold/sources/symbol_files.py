@@ -56,17 +56,12 @@ def read_symbol_files(spark: SparkSession, path: str, fields: list[str] = STORE_
     explicit schema stops partition inference from dropping leading zeros).
     Any data file without the ``.csv`` suffix, or a malformed date, fails the job.
     """
-    raw = (
-        spark.read.schema(export_schema(fields)).option("header", "true").option("mode", "FAILFAST")
-        .csv(path)
-        .withColumn("_file", F.col("_metadata.file_name"))
-    )
-    checked = raw.withColumn(
-        "_file",
-        F.when(F.lower(F.col("_file")).endswith(".csv"), F.col("_file")).otherwise(
-            F.raise_error(F.concat(F.lit("export file without .csv suffix: "), F.col("_file")))
-        ),
-    )
+    raw = spark.read.schema(export_schema(fields)).option("header", "true").option("mode", "FAILFAST").csv(path)
+    # The file listing is metadata, not data: every data file must be a .csv file.
+    strays = [f for f in raw.inputFiles() if not f.lower().endswith(".csv")]
+    if strays:
+        raise ValueError(f"export folder holds data files without the .csv suffix: {strays[:5]}")
+    checked = raw
     return checked.select(
         normalize_symbol(F.col("symbol")).alias("symbol"),
         F.to_date(F.col("date"), "yyyy-MM-dd").alias("date"),
