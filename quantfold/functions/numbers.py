@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 # A finite decimal number: optional sign, digits with an optional point, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Surrounding white space, Unicode-aware so that ideographic spaces are removed too.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (ASCII controls, no-break and ideographic spaces) trimmed from cell edges.
+WHITE_SPACE = (
+    " \t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
+    "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_space(c: Column) -> Column:
-    """Trim surrounding white space of any kind."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Trim surrounding white space of any kind (a character-set trim, no regular expression)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def finite(x: Column) -> Column:
@@ -30,8 +33,9 @@ def vendor_number(c: Column, fill: float | None = 0.0) -> Column:
     default, ``None`` keeps NULL).
     """
     text = strip_space(c.cast("string"))
-    parsed = finite(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
-    return parsed if fill is None else F.coalesce(parsed, F.lit(float(fill)))
+    value = text.try_cast("double")
+    ok = text.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf")))
+    return F.when(ok, value).otherwise(F.lit(None if fill is None else float(fill)).cast("double"))
 
 
 def is_valid_number(c: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quantfold.functions import DECIMAL_PATTERN, finite, strip_space, vendor_number
+from quantfold.functions import is_valid_number, strip_space, vendor_number
 from quantfold.operators.ingest import BAR_COLUMNS, latest_fetches
 
 SNAPSHOT_NUMBER_COLUMNS = [
@@ -36,7 +36,7 @@ def vendor_junk_audit(snapshots: DataFrame, history: DataFrame) -> DataFrame:
     is_null = F.col("value").isNull()
     is_dash = ~is_null & (text == "-")
     is_empty = ~is_null & (text == "")
-    is_number = finite(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))).isNotNull()
+    is_number = is_valid_number(F.col("value"))
     other = ~is_null & ~is_dash & ~is_empty & ~is_number
     return cells.groupBy("source", "day", "column_name").agg(
         F.count(F.lit(1)).alias("cells"),
