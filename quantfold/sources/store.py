@@ -42,8 +42,8 @@ class StoreTables:
         if v is None:
             raise FileNotFoundError(f"no store under {self.path}")
         return Store(
-            self.tables.read("calendar", CALENDAR_SCHEMA, v),
-            self.tables.read("instruments", INSTRUMENT_SCHEMA, v),
+            self.tables.read("calendar", CALENDAR_SCHEMA, v).select("date", "session"),
+            self.tables.read("instruments", INSTRUMENT_SCHEMA, v).select("symbol", "start_date", "end_date"),
             self.tables.read("panel", PANEL_SCHEMA, v).select(*PANEL_COLUMNS),
         )
 
@@ -53,6 +53,10 @@ class StoreTables:
         rows = rows.withColumn("month", F.date_format("date", "yyyy-MM")).repartition("month", "symbol")
         return self.tables.write_part("panel", rows, partition_by=["month"], sort_by=["symbol", "session"])
 
+    def _write_panel_steps(self, rows: DataFrame) -> str:
+        rows = rows.withColumn("month", F.date_format("date", "yyyy-MM")).repartition("step", "month")
+        return self.tables.write_part("panel", rows, partition_by=["step", "month"], sort_by=["symbol", "session"])
+
     def _write_small(self, name: str, df: DataFrame) -> str:
         return self.tables.write_part(name, df.coalesce(1))
 
@@ -100,14 +104,67 @@ class StoreTables:
 
 
 def grow_by_date(store: StoreTables, rows: DataFrame, date_col: str = "date") -> Store:
-    """Apply ``rows`` one date at a time, in ascending date order, each date its own published version.
-
-    The loop runs over the distinct dates (one small list on the driver); every
-    step reads only its date's rows and the store's small tables.
+    """Apply ``rows`` one date at a time, in ascending date order, each date its own store version.
+
+    Applying the dates one by one adds, for each symbol with a row on date d,
+    the sessions after its end so far up to d; the union over all dates equals
+    one update with every row.  So the job computes that single update once,
+    tags each added panel row with the date whose batch adds it (the symbol's
+    next batch date on or after the row), and writes the added rows, the new
+    calendar dates and the per-date instrument ranges each in one job,
+    partitioned by that date.  Version k then lists the stored parts plus the
+    partitions of dates up to k, and all versions are published in date order
+    with one log write.  Cost grows with the rows, not with the number of dates.
     """
-    dates = [r[0] for r in rows.select(date_col).filter(F.col(date_col).isNotNull()).distinct().orderBy(date_col).collect()]
-    result = store.read()
-    for d in dates:
-        batch = rows.filter(F.col(date_col) == F.lit(d))
-        result = store.apply_update(batch, batch_id=f"date={d}")
-    return result
+    from pyspark.sql import Window
+
+    from quantfold.functions import normalize_symbol
+    from quantfold.operators.calendar import instrument_ranges
+    from quantfold.operators.panel import incremental_rows
+
+    prev = store.current()
+    if prev is None:
+        raise FileNotFoundError(f"no store under {store.path} to grow")
+    base = store.read(prev)
+    batch = rows.withColumnRenamed(date_col, "date").filter(F.col("date").isNotNull())
+    batch = batch.checkpoint(eager=True)
+    steps = [r[0] for r in batch.select("date").distinct().orderBy("date").collect()]
+    if not steps:
+        return base
+    new_store, added = update_store(base, batch)
+
+    # The batch date that adds each row: the symbol's next incremental batch date on or after it.
+    inc_dates = incremental_rows(batch, base.instruments).select("symbol", F.col("date").alias("_d")).distinct()
+    marks = added.join(inc_dates.withColumnRenamed("_d", "date").withColumn("_hit", F.lit(1)), ["symbol", "date"], "left")
+    ahead = Window.partitionBy("symbol").orderBy("date").rowsBetween(0, Window.unboundedFollowing)
+    tagged = marks.withColumn("step", F.first(F.when(F.col("_hit") == 1, F.col("date")), ignorenulls=True).over(ahead))
+    panel_part = store._write_panel_steps(tagged.drop("_hit"))
+
+    cal_new = new_store.calendar.join(base.calendar.select("date"), "date", "left_anti").withColumn("step", F.col("date"))
+    cal_part = store.tables.write_part("calendar", cal_new.coalesce(1), partition_by=["step"])
+
+    # Instrument ranges after each date: stored ranges merged with the batch rows up to it.
+    step_df = batch.sparkSession.createDataFrame([(d,) for d in steps], "step date")
+    sym_dates = batch.select(normalize_symbol(F.col("symbol")).alias("symbol"), "date").distinct()
+    upto = sym_dates.join(F.broadcast(step_df), F.col("date") <= F.col("step")).groupBy("step", "symbol").agg(
+        F.min("date").alias("b_start"), F.max("date").alias("b_end"))
+    stored = base.instruments.crossJoin(F.broadcast(step_df))
+    inst = stored.join(upto, ["step", "symbol"], "full").select(
+        "step", "symbol", F.coalesce("start_date", "b_start").alias("start_date"),
+        F.greatest("end_date", "b_end").alias("end_date"))
+    inst_part = store.tables.write_part("instruments", inst.repartition("step"), partition_by=["step"])
+
+    have_rows = {str(r[0]) for r in tagged.select("step").distinct().collect()}
+    have_cal = {str(r[0]) for r in cal_new.select("step").distinct().collect()}
+    versions, cal_parts, panel_parts = [], list(prev.tables["calendar"]), list(prev.tables["panel"])
+    batches = list(prev.meta.get("batches", []))
+    for d in steps:
+        key = str(d)
+        if key in have_cal:
+            cal_parts.append(f"{cal_part}/step={key}")
+        if key in have_rows:
+            panel_parts.append(f"{panel_part}/step={key}")
+        batches.append(f"date={key}")
+        versions.append(({"calendar": list(cal_parts), "instruments": [f"{inst_part}/step={key}"],
+                          "panel": list(panel_parts)}, {**prev.meta, "batches": list(batches)}))
+    return store.read(store.tables.publish_many(versions)[-1])

@@ -79,33 +79,46 @@ class VersionedTables:
 
     def publish(self, tables: dict[str, list[str]], meta: dict | None = None) -> Version:
         """Append a log row naming the parts of every table; the version is then current."""
+        return self.publish_many([(tables, meta or {})])[-1]
+
+    def publish_many(self, versions: list[tuple[dict[str, list[str]], dict]]) -> list[Version]:
+        """Append several versions, in order, with one log write."""
         prev = self.current()
         seq = (prev.seq + 1) if prev else 0
-        version = Version(seq, _new_id(), tables, meta or {})
-        row = [(seq, version.version, json.dumps(tables), json.dumps(version.meta), None)]
+        out = [Version(seq + i, _new_id(), t, m or {}) for i, (t, m) in enumerate(versions)]
+        rows = [(v.seq, v.version, json.dumps(v.tables), json.dumps(v.meta), None) for v in out]
         (
-            self.spark.createDataFrame(row, _LOG_SCHEMA)
+            self.spark.createDataFrame(rows, _LOG_SCHEMA)
             .withColumn("committed_at", F.localtimestamp())
             .coalesce(1)
             .write.mode("append")
             .parquet(self.log_path)
         )
-        self._known = version
-        return version
+        self._known = out[-1]
+        return out
 
     def read(self, name: str, schema: T.StructType | None = None, version: Version | None = None,
              fmt: str = "parquet") -> DataFrame:
         v = version or self.current()
         if v is None:
             raise FileNotFoundError(f"no published version under {self.path}")
-        reader = self.spark.read.format(fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        # Each part is its own partitioned folder, so parts are scanned one by one and unioned.
-        parts = [reader.load(p) for p in v.tables[name]]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
+        def reader():
+            r = self.spark.read.format(fmt)
+            return r.schema(schema) if schema is not None else r
+
+        # Each part is its own partitioned folder, scanned on its own; parts that are
+        # key=value sub-folders of one written table are scanned together below it.
+        groups: dict[str, list[str]] = {}
+        for p in v.tables[name]:
+            head, _, leaf = p.rstrip("/").rpartition("/")
+            groups.setdefault(head if "=" in leaf else p, []).append(p)
+        scans = []
+        for base, paths in groups.items():
+            r = reader().option("basePath", base) if paths != [base] else reader()
+            scans.append(r.load(paths if len(paths) > 1 else paths[0]))
+        out = scans[0]
+        for part in scans[1:]:
+            out = out.unionByName(part, allowMissingColumns=True)
         return out
 
 
