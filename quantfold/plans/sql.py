@@ -390,6 +390,127 @@ SELECT c.date, i.bench FROM calendar c LEFT JOIN idx i USING (session)
 WHERE c.date BETWEEN DATE '2024-07-01' AND DATE '2025-12-30'""")
 
 
+# ---------------------------------------------------------------------------------------------
+# The top-k rotation for a table of runs (one row per run with its settings).
+
+DEFAULT_RUN_SQL = """SELECT 'bt-0001' AS run_id, 5 AS k, 1 AS delay, 0.095 AS limit_move, 'close' AS fill_price,
+       0.0 AS cost_rate, 1000000.0 AS capital, DATE '2024-07-01' AS test_start, DATE '2025-12-30' AS test_end"""
+CONFIGURED_RUNS_SQL = """SELECT DISTINCT run_id, k, delay, limit_move, fill_price, cost_rate, capital, test_start,
+       test_end FROM run_configs"""
+
+
+def _backtest_ctes(runs_sql: str, restrict_picks: bool) -> list[str]:
+    window = "AND s.date BETWEEN r.test_start AND r.test_end" if restrict_picks else ""
+    return FACTOR_CTES + [
+        f"runs AS ({runs_sql})",
+        """moves AS (
+  SELECT symbol, date, session, close, open,
+         last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY session
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_close
+  FROM panel WHERE symbol <> 'SH000300')""",
+        f"""picks AS (
+  SELECT r.run_id, s.date, s.symbol FROM scores s JOIN runs r ON TRUE {window}
+  QUALIFY row_number() OVER (PARTITION BY r.run_id, s.date ORDER BY s.score DESC, s.symbol) <= r.k)""",
+        """cand AS (
+  SELECT p.run_id, p.symbol, c2.session, c2.date
+  FROM picks p JOIN runs r USING (run_id) JOIN calendar c1 ON c1.date = p.date
+  JOIN calendar c2 ON c2.session = c1.session + r.delay)""",
+        "streak AS (SELECT *, session - row_number() OVER (PARTITION BY run_id, symbol ORDER BY session) AS g FROM cand)",
+        """held AS (
+  SELECT s.run_id, s.date, s.session, s.symbol, 1.0 / r.k AS weight,
+         max(CASE WHEN p.price IS NOT NULL AND (p.mv IS NULL OR p.mv < r.limit_move) THEN 1 ELSE 0 END)
+           OVER (PARTITION BY s.run_id, s.symbol, s.g ORDER BY s.session ROWS UNBOUNDED PRECEDING) AS h
+  FROM streak s JOIN runs r USING (run_id)
+  LEFT JOIN (SELECT m.symbol, m.session, r2.run_id,
+                    CASE WHEN lower(r2.fill_price) = 'open' THEN m.open ELSE m.close END AS price,
+                    CASE WHEN lower(r2.fill_price) = 'open' THEN m.open ELSE m.close END
+                      / nullif(m.last_close, 0) - 1 AS mv
+             FROM moves m CROSS JOIN runs r2) p
+    ON p.symbol = s.symbol AND p.session = s.session AND p.run_id = s.run_id)""",
+        "holdings AS (SELECT run_id, date, session, symbol, weight FROM held WHERE h = 1)",
+        """trades AS (
+  SELECT q.run_id, c.date, q.session, q.symbol, q.prev_weight, q.weight, q.weight - q.prev_weight AS delta,
+         CASE WHEN q.prev_weight = 0 THEN 'buy' WHEN q.weight = 0 THEN 'sell' ELSE 'keep' END AS action
+  FROM (SELECT run_id, session, symbol, sum(prev_weight) AS prev_weight, sum(weight) AS weight FROM (
+          SELECT run_id, session, symbol, weight, 0.0 AS prev_weight FROM holdings
+          UNION ALL SELECT run_id, session + 1, symbol, 0.0, weight FROM holdings)
+        GROUP BY run_id, session, symbol) q
+  JOIN calendar c USING (session))""",
+        """rets AS (
+  SELECT symbol, session,
+         coalesce(close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY session), 0) - 1, 0.0) AS r
+  FROM panel)""",
+        """gains AS (
+  SELECT h.run_id, h.session + 1 AS session, sum(h.weight * coalesce(x.r, 0.0)) AS ret
+  FROM holdings h LEFT JOIN rets x ON x.symbol = h.symbol AND x.session = h.session + 1
+  GROUP BY h.run_id, h.session + 1)""",
+        "turn AS (SELECT run_id, session, sum(abs(delta)) AS turnover FROM trades GROUP BY run_id, session)",
+        """bench AS (
+  SELECT c.session, i.bench FROM calendar c LEFT JOIN (
+    SELECT session, close / nullif(lag(close) OVER (ORDER BY session), 0) - 1 AS bench
+    FROM panel WHERE symbol = 'SH000300') i USING (session))""",
+        """report AS (
+  SELECT r.run_id, c.date, coalesce(g.ret, 0.0) AS ret, b.bench, coalesce(t.turnover, 0.0) AS turnover,
+         coalesce(t.turnover, 0.0) * r.cost_rate AS cost,
+         r.capital * product(1 + coalesce(g.ret, 0.0) - coalesce(t.turnover, 0.0) * r.cost_rate)
+           OVER (PARTITION BY r.run_id ORDER BY c.date ROWS UNBOUNDED PRECEDING) AS account
+  FROM runs r JOIN calendar c ON c.date BETWEEN r.test_start AND r.test_end
+  LEFT JOIN gains g ON g.run_id = r.run_id AND g.session = c.session
+  LEFT JOIN turn t ON t.run_id = r.run_id AND t.session = c.session
+  LEFT JOIN bench b ON b.session = c.session)""",
+        """curves AS (
+  SELECT series, date, r, product(1 + coalesce(r, 0.0)) OVER (PARTITION BY series ORDER BY date
+                                                              ROWS UNBOUNDED PRECEDING) AS equity
+  FROM (SELECT 'strategy' AS series, date, ret AS r FROM report
+        UNION ALL SELECT 'benchmark', date, bench FROM report))""",
+        """dd AS (
+  SELECT series, date, r, equity,
+         max(equity) OVER (PARTITION BY series ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak FROM curves)""",
+    ]
+
+
+def _sharpe_sql(x: str) -> str:
+    return (f"CASE WHEN count({x}) < 2 THEN NULL WHEN stddev_samp({x}) = 0 THEN 0.0 "
+            f"ELSE avg({x}) / stddev_samp({x}) * sqrt(252) END")
+
+
+_ONE_RUN = _backtest_ctes(DEFAULT_RUN_SQL, restrict_picks=False)
+_ONE_RUN_TEST = _backtest_ctes(DEFAULT_RUN_SQL, restrict_picks=True)
+_ALL_RUNS = _backtest_ctes(CONFIGURED_RUNS_SQL, restrict_picks=True)
+
+TARGET_HOLDINGS = _query(_ONE_RUN, "SELECT date, session, symbol, weight FROM holdings")
+REBALANCE_TRADES = _query(_ONE_RUN, "SELECT date, symbol, prev_weight, weight, delta, action FROM trades")
+PORTFOLIO_DAILY_RETURNS = _query(_ONE_RUN, "SELECT date, ret, turnover, cost, account FROM report")
+EQUITY_CURVES = _query(_ONE_RUN, "SELECT series, date, r, equity FROM curves")
+DRAWDOWN_SERIES = _query(_ONE_RUN, "SELECT series, date, equity, peak, (equity - peak) / nullif(peak, 0) AS drawdown FROM dd")
+PERFORMANCE_SUMMARY = _query(_ONE_RUN, f"""
+SELECT series, count(*) AS n, product(1 + coalesce(r, 0.0)) - 1 AS total_return,
+       pow(product(1 + coalesce(r, 0.0)), 252.0 / count(*)) - 1 AS annualized_return,
+       {_sharpe_sql('r')} AS sharpe, min((equity - peak) / nullif(peak, 0)) AS max_drawdown
+FROM dd GROUP BY series""")
+INFORMATION_RATIO = _query(_ONE_RUN, f"""
+SELECT {_sharpe_sql('ret - bench')} AS information_ratio, count(ret - bench) AS days FROM report""")
+TOP5_FORMULA_BACKTEST = _query(_ONE_RUN_TEST, "SELECT run_id, date, ret, bench, turnover, cost, account FROM report")
+MULTI_RUN_BACKTEST = _query(_ALL_RUNS, "SELECT run_id, date, ret, bench, turnover, cost, account FROM report")
+LATEST_RUN_REPORT = _query(_ALL_RUNS + [
+    """latest AS (SELECT run_id FROM (SELECT DISTINCT run_id, created_at FROM run_configs)
+                 ORDER BY created_at DESC, run_id DESC LIMIT 1)""",
+], "SELECT run_id, date, ret, bench, turnover, cost, account FROM report WHERE run_id IN (SELECT run_id FROM latest)")
+
+BACKTEST_SQL = {
+    "target_holdings": TARGET_HOLDINGS,
+    "rebalance_trades": REBALANCE_TRADES,
+    "portfolio_daily_returns": PORTFOLIO_DAILY_RETURNS,
+    "equity_curves": EQUITY_CURVES,
+    "drawdown_series": DRAWDOWN_SERIES,
+    "performance_summary": PERFORMANCE_SUMMARY,
+    "information_ratio": INFORMATION_RATIO,
+    "top5_formula_backtest": TOP5_FORMULA_BACKTEST,
+    "multi_run_backtest": MULTI_RUN_BACKTEST,
+    "latest_run_report": LATEST_RUN_REPORT,
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Job name → reference SQL, for the jobs that have one."""
     return {
@@ -428,4 +549,5 @@ def reference_sql() -> dict[str, str]:
         "class_balance": CLASS_BALANCE,
         "date_segments": DATE_SEGMENTS,
         "benchmark_daily_returns": BENCHMARK_DAILY_RETURNS,
+        **BACKTEST_SQL,
     }
