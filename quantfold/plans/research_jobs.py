@@ -127,9 +127,16 @@ def next_day_burst_picks(spark: SparkSession, root: str, out: str | None = None)
     return picks
 
 
-def _regressor_scores(p: Pipeline, max_iter: int = 100) -> DataFrame:
-    train = _ranked(p, with_label=True).filter(between("date", *RANK_TRAIN))
-    model = train_rank_regressor(train, FACTOR_NAMES, "label", max_iter=max_iter)
+def _regressor_scores(p: Pipeline, max_iter: int = 100, min_node_share: float = 0.05) -> DataFrame:
+    """Fit the rank regressor and score the test segment.
+
+    The configured model carries very heavy L1/L2 leaf penalties, which MLlib
+    lacks; a minimum leaf size of ``min_node_share`` of the training rows
+    stands in for them and keeps leaves from fitting day-to-day noise.
+    """
+    train = _ranked(p, with_label=True).filter(between("date", *RANK_TRAIN)).checkpoint(eager=True)
+    min_rows = max(20, int(train.count() * min_node_share))
+    model = train_rank_regressor(train, FACTOR_NAMES, "label", max_iter=max_iter, min_instances=min_rows)
     rows = _ranked(p, with_label=False).filter(between("date", *RANK_TEST))
     return score_rows(model, rows).select("symbol", "date", "score")
 
