@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ from quantfold.operators.factors import FACTOR_NAMES, LABEL_NAMES, feature_matri
 from quantfold.operators.ingest import replay_landings
 from quantfold.operators.panel import Store, build_store
 from quantfold.session import shared_dir
+from quantfold.sources.store import StoreTables
+from quantfold.streaming.store import ENRICHED_SCHEMA
+
+LANDING_INPUTS = ["history_bars", "index_bars", "spot_snapshots", "news_scores", "strategy_alphas"]
 from quantfold.sources.landings import Landings
 
 
@@ -20,8 +26,8 @@ class Pipeline:
     job that reads the panel twice plans it once and Spark reuses the exchange.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, reuse: bool = True):
+        self.spark, self.root, self.reuse = spark, root, reuse
         shared_dir(spark)  # checkpoints below cut the lineage of the derived tables
         self.landings = Landings(spark, root)
         self._cache: dict[str, object] = {}
@@ -48,12 +54,48 @@ class Pipeline:
     def alpha_scores(self) -> DataFrame:
         return self._get("alpha_scores", lambda: strategy_scores(self.landings.strategy_alphas))
 
+    def _fingerprint(self) -> str:
+        """Content fingerprint of the landing tables the store derives from (one small aggregate job)."""
+        parts = []
+        for name in LANDING_INPUTS:
+            df = getattr(self.landings, name)
+            h = F.pmod(F.xxhash64(*df.columns), F.lit(2147483647))
+            parts.append(df.agg(F.count(F.lit(1)).alias(f"{name}_n"), F.sum(h).alias(f"{name}_h")))
+        row = parts[0]
+        for part in parts[1:]:
+            row = row.crossJoin(part)
+        values = row.first()
+        return hashlib.sha1(f"{self.root}|{tuple(values)}".encode()).hexdigest()[:20]
+
+    def _published(self) -> tuple[DataFrame, Store]:
+        """Enriched bars and the panel store, read from the store published for these landings.
+
+        The store is keyed by a content fingerprint of the landing tables, so a
+        job reuses the store another job built from the same data and rebuilds
+        it when any landing changed.
+        """
+        tables = StoreTables(self.spark, f"{shared_dir(self.spark)}/panel-stores/{self._fingerprint()}")
+        version = tables.current()
+        if version is None or "enriched" not in version.tables:
+            enriched = enrich_bars(self.bars, self.sentiment, self.alpha_scores).checkpoint(eager=True)
+            store = build_store(enriched)
+            part = tables.tables.write_part("enriched", enriched)
+            tables.publish_full(store, extra={"enriched": [part]})
+            version = tables.current()
+        enriched = tables.tables.read("enriched", ENRICHED_SCHEMA, version)
+        return enriched, tables.read(version)
+
     @property
     def enriched(self) -> DataFrame:
-        return self._cut("enriched", lambda: enrich_bars(self.bars, self.sentiment, self.alpha_scores))
+        if not self.reuse:
+            return self._cut("enriched", lambda: enrich_bars(self.bars, self.sentiment, self.alpha_scores))
+        return self._get("published", self._published)[0]
 
     @property
     def store(self) -> Store:
+        if self.reuse:
+            return self._get("published", self._published)[1]
+
         def build():
             store = build_store(self.enriched)
             return Store(store.calendar.checkpoint(eager=True), store.instruments, store.panel.checkpoint(eager=True))

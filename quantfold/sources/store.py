@@ -60,11 +60,12 @@ class StoreTables:
     def _write_small(self, name: str, df: DataFrame) -> str:
         return self.tables.write_part(name, df.coalesce(1))
 
-    def publish_full(self, store: Store, meta: dict | None = None) -> Store:
+    def publish_full(self, store: Store, meta: dict | None = None, extra: dict[str, list[str]] | None = None) -> Store:
         tables = {
             "calendar": [self._write_small("calendar", store.calendar.select("date", "session"))],
             "instruments": [self._write_small("instruments", store.instruments.select("symbol", "start_date", "end_date"))],
             "panel": [self._write_panel(store.panel.select(*PANEL_COLUMNS))],
+            **(extra or {}),
         }
         return self.read(self.tables.publish(tables, meta))
 
