@@ -497,6 +497,22 @@ LATEST_RUN_REPORT = _query(_ALL_RUNS + [
                  ORDER BY created_at DESC, run_id DESC LIMIT 1)""",
 ], "SELECT run_id, date, ret, bench, turnover, cost, account FROM report WHERE run_id IN (SELECT run_id FROM latest)")
 
+LATEST_RUN_PERFORMANCE = _query(_ALL_RUNS + [
+    """latest AS (SELECT run_id FROM (SELECT DISTINCT run_id, created_at FROM run_configs)
+                 ORDER BY created_at DESC, run_id DESC LIMIT 1)""",
+    """lr AS (SELECT * FROM report WHERE run_id IN (SELECT run_id FROM latest))""",
+    """lc AS (
+  SELECT run_id, series, date, r, product(1 + coalesce(r, 0.0)) OVER (PARTITION BY series ORDER BY date
+                                                                      ROWS UNBOUNDED PRECEDING) AS equity
+  FROM (SELECT run_id, 'strategy' AS series, date, ret AS r FROM lr
+        UNION ALL SELECT run_id, 'benchmark', date, bench FROM lr))""",
+    """ld AS (SELECT *, max(equity) OVER (PARTITION BY series ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak FROM lc)""",
+], f"""
+SELECT run_id, series, count(*) AS n, product(1 + coalesce(r, 0.0)) - 1 AS total_return,
+       pow(product(1 + coalesce(r, 0.0)), 252.0 / count(*)) - 1 AS annualized_return,
+       {_sharpe_sql('r')} AS sharpe, min((equity - peak) / nullif(peak, 0)) AS max_drawdown
+FROM ld GROUP BY run_id, series""")
+
 BACKTEST_SQL = {
     "target_holdings": TARGET_HOLDINGS,
     "rebalance_trades": REBALANCE_TRADES,
@@ -508,6 +524,7 @@ BACKTEST_SQL = {
     "top5_formula_backtest": TOP5_FORMULA_BACKTEST,
     "multi_run_backtest": MULTI_RUN_BACKTEST,
     "latest_run_report": LATEST_RUN_REPORT,
+    "latest_run_performance": LATEST_RUN_PERFORMANCE,
 }
 
 
