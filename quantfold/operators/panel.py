@@ -169,18 +169,25 @@ def panel_slice(
 ) -> DataFrame:
     """Panel rows of ``[start, end]`` widened by ``lookback`` sessions before and ``lookahead`` after.
 
-    The bounds become a session filter that reaches the panel scan; ``in_range``
-    marks the rows of the requested dates, to keep after windows are computed.
+    The session bounds are read from the (small) calendar first and applied as
+    literal filters on ``session`` and ``date``, so they reach the panel scan
+    as pushed-down predicates.  ``in_range`` marks the rows of the requested
+    dates, to keep after windows are computed.
     """
     s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
     bounds = calendar.agg(
-        F.min(F.when(F.col("date") >= s, F.col("session"))).alias("_a"),
-        F.max(F.when(F.col("date") <= e, F.col("session"))).alias("_b"),
-    )
+        F.min(F.when(F.col("date") >= s, F.col("session"))).alias("a"),
+        F.max(F.when(F.col("date") <= e, F.col("session"))).alias("b"),
+    ).first()
     rows = panel if symbols is None else panel.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-    sliced = rows.crossJoin(F.broadcast(bounds)).filter(
-        (F.col("session") >= F.col("_a") - lookback) & (F.col("session") <= F.col("_b") + lookahead)
-    )
+    if bounds.a is None or bounds.b is None:
+        return rows.limit(0).withColumn("in_range", F.lit(False))
+    lo, hi = bounds.a - lookback, bounds.b + lookahead
+    edge = calendar.filter((F.col("session") >= lo) & (F.col("session") <= hi)).agg(
+        F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    sliced = rows.filter((F.col("session") >= lo) & (F.col("session") <= hi))
+    if edge.lo is not None:
+        sliced = sliced.filter((F.col("date") >= F.lit(edge.lo)) & (F.col("date") <= F.lit(edge.hi)))
     return sliced.select(*rows.columns, ((F.col("date") >= s) & (F.col("date") <= e)).alias("in_range"))
 
 

@@ -81,3 +81,13 @@ def test_update_is_idempotent_and_sequential_equals_single(spark):
         step = Store(step.calendar.checkpoint(), step.instruments.checkpoint(), step.panel.checkpoint())
     assert sorted(map(tuple, step.panel.collect()), key=lambda t: (t[0], t[1])) == \
         sorted(map(tuple, single.panel.collect()), key=lambda t: (t[0], t[1]))
+
+
+def test_slice_widens_by_sessions_and_clips_to_calendar(spark):
+    from quantfold.operators.panel import panel_slice
+
+    rows = [bar("A", d, float(d)) for d in range(1, 11)]
+    store = build_store(spark.createDataFrame(rows, SCHEMA))
+    got = panel_slice(store.panel, store.calendar, "2025-01-05", "2025-01-09", lookback=2, lookahead=3)
+    days = sorted((r.date.day, r.in_range) for r in got.collect())
+    assert days == [(3, False), (4, False)] + [(d, True) for d in range(5, 10)] + [(10, False)]
