@@ -7,11 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "quantfold") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int | None = None, app: str = "quantfold", conf: dict | None = None
+) -> SparkSession:
     """A local session with the settings the jobs are tuned for (AQE on, UI off)."""
     parts = shuffle_partitions or cores
+    builder = SparkSession.builder
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
