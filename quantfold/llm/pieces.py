@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -26,11 +27,11 @@ from quantfold.llm.text import blocks, lists, record
 
 SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 
 
 class Pieces(dict):
-    """Maps a segment to its piece ids, as little-endian 32-bit bytes; encodes a segment on first use."""
+    """Maps a segment to its piece ids, as 32-bit integers; encodes a segment on first use."""
 
     def __init__(self, path: str):
         import sentencepiece
@@ -47,6 +48,9 @@ class Pieces(dict):
             self.scores[piece] = -model.get_score(i)
         self.byte = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.unknown = model.unk_id()
+        probe = " a  b ﬁ Å\t１\n "
+        self.plain = model.normalize(probe) == SPACE + probe.replace(" ", SPACE)
+        self.older: dict[str, bytes] = {}
         self.spanning = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
 
     def merged(self, segment: str) -> list[str]:
@@ -73,6 +77,13 @@ class Pieces(dict):
         return [s for s in symbol if s is not None]
 
     def __missing__(self, segment: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[segment] = found = self.older.get(segment) or self.fresh(segment)
+        return found
+
+    def fresh(self, segment: str) -> bytes:
         out, unknown = [], False
         for piece in self.merged(segment):
             if (i := self.ids.get(piece)) is not None:
@@ -82,13 +93,10 @@ class Pieces(dict):
             elif not unknown:
                 out.append(self.unknown)
             unknown = i is None
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[segment] = found = np.array(out, "<i4").tobytes()
-        return found
+        return array("i", out).tobytes()
 
     def encode(self, text: str) -> bytes:
-        text = self.library.normalize(text)
+        text = (SPACE + text.replace(" ", SPACE) if text else "") if self.plain else self.library.normalize(text)
         return b"".join(map(self.__getitem__, [text] if self.spanning else SEGMENT.findall(text)))
 
 
@@ -121,12 +129,12 @@ def encode_pieces(documents: DataFrame, model: str, keep: tuple[str, ...] = ("do
         pieces = load(SparkFiles.get(name))
         for block in blocks(batches):
             texts = [t or "" for t in block.column("text").to_pylist()]
-            ids = [np.frombuffer(pieces.encode(t), "<i4") for t in texts]
+            ids = [pieces.encode(t) for t in texts]
             expected = pieces.library.encode(texts, num_threads=1)
-            agrees = [len(a) == len(b) and np.array_equal(a, b) for a, b in zip(ids, expected, strict=True)]
-            ids = [a if ok else np.array(b, "<i4") for a, b, ok in zip(ids, expected, agrees, strict=True)]
+            known = [array("i", e).tobytes() for e in expected]
+            agrees = [a == b for a, b in zip(ids, known, strict=True)]
             decoded = pieces.library.decode(expected, num_threads=1)
-            yield record(**{c: block.column(c) for c in keep}, ids=lists(np.concatenate(ids), [len(a) for a in ids]), decoded=decoded, agrees=agrees)
+            yield record(**{c: block.column(c) for c in keep}, ids=lists(np.frombuffer(b"".join(known), np.int32), [len(e) for e in expected]), decoded=decoded, agrees=agrees)
 
     return rows.mapInArrow(run, f"{schema}, ids array<int>, decoded string, agrees boolean")
 
