@@ -2,20 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A graph of at most so many links (16 bytes each) is finished by one task.
+ONE_TASK_LINKS = 400_000
+
+
+def _join_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label vertices by disjoint sets; the smallest member stands for its set."""
+    parent: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := parent.setdefault(x, x)) != x:
+            parent[x] = x = parent[up]
+        return x
+
+    for batch in batches:
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True):
+            a, b = top(a), top(b)
+            parent[max(a, b)] = min(a, b)
+    if parent:
+        yield pa.RecordBatch.from_arrays([pa.array(list(parent), pa.int64()), pa.array([top(x) for x in list(parent)], pa.int64())], names=["id", "component"])
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, one_task: int = ONE_TASK_LINKS) -> DataFrame:
     """Label the vertices of ``links`` (columns a and b, any order, repeats allowed).
 
     Returns ``id`` and ``component``, the smallest id that can be reached.  In each
     step every vertex joins whichever of itself and its neighbours comes first in
     a random order that is new for each step, so the number of steps grows with the
-    logarithm of the graph, also for long chains.  Links of a vertex to itself are
-    ignored, and so are vertices without another link.
+    logarithm of the graph, also for long chains.  A graph that is small to begin
+    with is labelled by one task instead.  Links of a vertex to itself are ignored,
+    and so are vertices without another link.
     """
-    ends = links.where("a <> b").select("a", "b")
+    ends = links.where("a <> b").select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b"))
+    if ends.limit(one_task + 1).count() <= one_task:
+        return ends.repartition(1).mapInArrow(_join_sets, "id long, component long")
     ends = ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels, step = None, 0
     while not ends.isEmpty():
