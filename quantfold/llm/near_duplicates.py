@@ -92,7 +92,9 @@ def link(tables: DataFrame, documents: DataFrame) -> DataFrame:
     of other components are compared with the hubs they meet most often.  What
     still meets across components after these rounds is compared pair by pair.
     """
-    labels = tables.select("id").distinct().withColumn("label", F.col("id"))
+    labels = tables.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    # Only texts that meet another are shuffled again, and most documents meet none.
+    documents = documents.join(labels.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").checkpoint()
     links = tested = None
     close = "100 * least(size, other_size) >= 75 * greatest(size, other_size)"
     for step in range(ROUNDS + 1):
