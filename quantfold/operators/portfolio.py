@@ -133,7 +133,8 @@ def rebalance_trades(holdings: DataFrame, calendar: DataFrame) -> DataFrame:
 def symbol_returns(panel: DataFrame) -> DataFrame:
     """Close-to-close return of each panel row over the previous session; NULL or zero prices give 0."""
     prev = F.lag("close").over(Window.partitionBy("symbol").orderBy("session"))
-    return panel.select("symbol", "session", F.coalesce(safe_ratio(F.col("close"), prev) - 1, F.lit(0.0)).alias("r"))
+    gain = F.when(F.col("close") != 0, safe_ratio(F.col("close"), prev) - 1)
+    return panel.select("symbol", "session", F.coalesce(gain, F.lit(0.0)).alias("r"))
 
 
 def benchmark_returns(panel: DataFrame, calendar: DataFrame, index_code: str = INDEX_CODE) -> DataFrame:

@@ -7,7 +7,6 @@ no costs, 1,000,000 capital, test segment 2024-07-01 to 2025-12-30.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +26,11 @@ from quantfold.operators.portfolio import (
 )
 from quantfold.operators.scoring import daily_top_k, formula_scores as formula_of, roc_auc
 from quantfold.plans.common import Pipeline, between
+from quantfold.report import say
 from quantfold.session import job_dir
 from quantfold.sources.landings import read_landing
 from quantfold.sources.runs import RunStore
 
-log = logging.getLogger(__name__)
 
 TEST_START, TEST_END = "2024-07-01", "2025-12-30"
 LABEL_END = "2025-12-31"
@@ -149,7 +148,7 @@ def information_ratio(spark: SparkSession, root: str) -> DataFrame:
 def _print_summary(report: DataFrame, keys=("run_id",)) -> DataFrame:
     summary = perf(long_returns(report), keys=(*keys, "series"))
     for row in summary.orderBy(*keys, "series").collect():  # one row per run and series
-        log.info("performance %s", row.asDict())
+        say("performance %s", row.asDict())
     return summary
 
 
@@ -199,7 +198,7 @@ def latest_run_performance(spark: SparkSession, root: str, out: str | None = Non
     report = _record_all_runs(spark, root, out).latest_report()
     summary = perf(long_returns(report), keys=("run_id", "series"))
     for row in summary.orderBy("series").collect():  # two rows
-        log.info("latest run %s", row.asDict())
+        say("latest run %s", row.asDict())
     return summary.select("run_id", "series", "n", "total_return", "annualized_return", "sharpe", "max_drawdown")
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantfold.functions import numbers, symbols
+from quantfold.operators import calendar, enrich, ingest, panel
 from quantfold.operators.enrich import daily_sentiment, enrich_bars, strategy_scores
 from quantfold.operators.factors import FACTOR_NAMES, LABEL_NAMES, feature_matrix
 from quantfold.operators.ingest import replay_landings
@@ -55,24 +58,19 @@ class Pipeline:
         return self._get("alpha_scores", lambda: strategy_scores(self.landings.strategy_alphas))
 
     def _fingerprint(self) -> str:
-        """Content fingerprint of the landing tables the store derives from (one small aggregate job)."""
-        parts = []
-        for name in LANDING_INPUTS:
-            df = getattr(self.landings, name)
-            h = F.pmod(F.xxhash64(*df.columns), F.lit(2147483647))
-            parts.append(df.agg(F.count(F.lit(1)).alias(f"{name}_n"), F.sum(h).alias(f"{name}_h")))
-        row = parts[0]
-        for part in parts[1:]:
-            row = row.crossJoin(part)
-        values = row.first()
-        return hashlib.sha1(f"{self.root}|{tuple(values)}".encode()).hexdigest()[:20]
+        """Key of the landing files (name, size, time; their content is not read) and of the code that builds the store."""
+        paths = [f"{self.root}/{name}.parquet" for name in LANDING_INPUTS]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        listed = sorted(tuple(map(str, r)) for r in files.select("path", "length", "modificationTime").collect())
+        code = [inspect.getsource(module) for module in (calendar, enrich, ingest, numbers, panel, symbols)]
+        return hashlib.sha1(repr((listed, code)).encode()).hexdigest()[:20]
 
     def _published(self) -> tuple[DataFrame, Store]:
         """Enriched bars and the panel store, read from the store published for these landings.
 
-        The store is keyed by a content fingerprint of the landing tables, so a
+        The store is keyed by the landing files and the code, so a
         job reuses the store another job built from the same data and rebuilds
-        it when any landing changed.
+        it when a landing or the code changed.
         """
         tables = StoreTables(self.spark, f"{shared_dir(self.spark)}/panel-stores/{self._fingerprint()}")
         version = tables.current()

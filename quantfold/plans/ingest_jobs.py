@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +25,11 @@ from quantfold.operators.ingest import (
     with_month,
 )
 from quantfold.plans.common import Pipeline
+from quantfold.report import say
 from quantfold.session import job_dir
 from quantfold.sources.landings import Landings
 from quantfold.sources.tables import VersionedTables, publish_table
 
-log = logging.getLogger(__name__)
 
 
 class BarTable:
@@ -68,7 +67,7 @@ def snapshot_daily_load(spark: SparkSession, root: str, out: str | None = None)
     loaded = load_snapshots(Landings(spark, root).spot_snapshots, existing.select("trade_date"))
     loaded = loaded.checkpoint(eager=True)
     table.publish(loaded, append=True)
-    log.info("bar table rows after snapshot load: %d", table.row_count())
+    say("bar table rows after snapshot load: %d", table.row_count())
     return loaded
 
 
@@ -121,8 +120,9 @@ def backfill_load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per requested code: whether the backfill loaded it, with row count and date range."""
     L = Landings(spark, root)
     summary = backfill_summary(L.backfill_requests, L.history_bars)
-    missing = summary.filter(~F.col("loaded")).select("code").orderBy("code")
-    log.info("requested codes that did not load: %s", [r.code for r in missing.limit(1000).collect()])
+    missing = f"{job_dir(spark, 'backfill')}/missing-codes"
+    summary.filter(~F.col("loaded")).select("code").write.parquet(missing)
+    say("%d requested codes did not load; they are listed in %s", spark.read.parquet(missing).count(), missing)
     return summary
 
 

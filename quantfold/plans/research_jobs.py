@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,10 +22,10 @@ from quantfold.operators.ranking import approx_percentile_ranks, rank_dataset
 from quantfold.operators.scoring import binned_auc as binned_auc_of, formula_scores, roc_auc
 from quantfold.plans.backtest_jobs import Backtest
 from quantfold.plans.common import Pipeline, between
+from quantfold.report import say
 from quantfold.session import job_dir
 from quantfold.sources.runs import RunStore
 
-log = logging.getLogger(__name__)
 
 TRAIN_START, SPLIT, TEST_END = "2020-01-01", "2024-07-01", "2025-12-31"
 RANK_TRAIN = ("2021-01-01", "2024-06-30")
@@ -118,12 +117,12 @@ def next_day_burst_picks(spark: SparkSession, root: str, out: str | None = None)
     """The research job: fit, report AUC and importances, and list the latest day's ten likeliest bursts."""
     clf = BurstClassifier(Pipeline(spark, root))
     auc = clf.auc().first()
-    log.info("hold-out AUC %s (positives %s, negatives %s)", auc.auc, auc.positives, auc.negatives)
+    say("hold-out AUC %s (positives %s, negatives %s)", auc.auc, auc.positives, auc.negatives)
     for row in clf.importance(out or job_dir(spark, "burst-model")).orderBy("rank").limit(10).collect():
-        log.info("importance %s", row.asDict())
+        say("importance %s", row.asDict())
     picks = clf.picks()
     for row in picks.collect():  # at most ten rows
-        log.info("pick %s", row.asDict())
+        say("pick %s", row.asDict())
     return picks
 
 
@@ -135,8 +134,7 @@ def _regressor_scores(p: Pipeline, max_iter: int = 100, min_node_share: float =
     stands in for them and keeps leaves from fitting day-to-day noise.
     """
     train = _ranked(p, with_label=True).filter(between("date", *RANK_TRAIN)).checkpoint(eager=True)
-    min_rows = max(20, int(train.count() * min_node_share))
-    model = train_rank_regressor(train, FACTOR_NAMES, "label", max_iter=max_iter, min_instances=min_rows)
+    model = train_rank_regressor(train, FACTOR_NAMES, "label", max_iter=max_iter, min_share=min_node_share)
     rows = _ranked(p, with_label=False).filter(between("date", *RANK_TEST))
     return score_rows(model, rows).select("symbol", "date", "score")
 
@@ -161,7 +159,7 @@ def model_signal_backtest(spark: SparkSession, root: str, out: str | None = None
     store.record_scores(scores.withColumn("run_id", F.lit("bt-0001")), created)
     report = store.record_report(bt.report, created)
     for row in performance_summary(long_returns(report), keys=("run_id", "series")).collect():
-        log.info("performance %s", row.asDict())
+        say("performance %s", row.asDict())
     for row in info_ratio(report, keys=("run_id",)).collect():
-        log.info("information ratio %s", row.asDict())
+        say("information ratio %s", row.asDict())
     return report.select(*REPORT_COLUMNS)

@@ -438,7 +438,7 @@ def _backtest_ctes(runs_sql: str, restrict_picks: bool) -> list[str]:
   JOIN calendar c USING (session))""",
         """rets AS (
   SELECT symbol, session,
-         coalesce(close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY session), 0) - 1, 0.0) AS r
+         coalesce(nullif(close, 0) / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY session), 0) - 1, 0.0) AS r
   FROM panel)""",
         """gains AS (
   SELECT h.run_id, h.session + 1 AS session, sum(h.weight * coalesce(x.r, 0.0)) AS ret

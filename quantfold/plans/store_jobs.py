@@ -18,7 +18,7 @@ from quantfold.sources.symbol_files import current_export, export_by_symbol, exp
 
 def enriched_bars(spark: SparkSession, root: str) -> DataFrame:
     """Bars joined with daily sentiment and both strategy scores, conformed for the store."""
-    return Pipeline(spark, root).enriched.select(*ENRICHED_COLUMNS)
+    return Pipeline(spark, root, reuse=False).enriched.select(*ENRICHED_COLUMNS)
 
 
 def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +34,7 @@ def instrument_ranges(spark: SparkSession, root: str) -> DataFrame:
 def panel_store_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Full build of calendar, instruments and aligned panel, written as one store version."""
     store = StoreTables(spark, out or job_dir(spark, "store"))
-    return store.publish_full(Pipeline(spark, root).store).panel
+    return store.publish_full(Pipeline(spark, root, reuse=False).store).panel
 
 
 def symbol_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

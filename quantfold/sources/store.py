@@ -58,7 +58,7 @@ class StoreTables:
         return self.tables.write_part("panel", rows, partition_by=["step", "month"], sort_by=["symbol", "session"])
 
     def _write_small(self, name: str, df: DataFrame) -> str:
-        return self.tables.write_part(name, df.coalesce(1))
+        return self.tables.write_part(name, df.repartition(1))
 
     def publish_full(self, store: Store, meta: dict | None = None, extra: dict[str, list[str]] | None = None) -> Store:
         tables = {
@@ -142,7 +142,7 @@ def grow_by_date(store: StoreTables, rows: DataFrame, date_col: str = "date") ->
     panel_part = store._write_panel_steps(tagged.drop("_hit"))
 
     cal_new = new_store.calendar.join(base.calendar.select("date"), "date", "left_anti").withColumn("step", F.col("date"))
-    cal_part = store.tables.write_part("calendar", cal_new.coalesce(1), partition_by=["step"])
+    cal_part = store.tables.write_part("calendar", cal_new.repartition(1), partition_by=["step"])
 
     # Instrument ranges after each date: stored ranges merged with the batch rows up to it.
     step_df = batch.sparkSession.createDataFrame([(d,) for d in steps], "step date")

@@ -8,6 +8,8 @@ its checkpoint.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -30,8 +32,10 @@ def run_store_update_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
+    stream = f"stream-{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.apply_update(batch, batch_id=f"stream-{batch_id}")
+        store.apply_update(batch, batch_id=f"{stream}-{batch_id}")
 
     query = (
         reader.parquet(source).writeStream.option("checkpointLocation", checkpoint)

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quantfold.operators.metrics import drawdown, equity_curve, information_ratio, performance_summary
-from quantfold.operators.portfolio import run_table, target_holdings
+from quantfold.operators.portfolio import run_table, symbol_returns, target_holdings
+from quantfold.sources.runs import RunStore
 
 
 def days(n):
@@ -58,3 +59,19 @@ def test_holdings_start_at_first_buyable_day_of_a_streak(spark):
     runs = run_table(spark, test_start="2025-01-01", test_end="2025-01-05")
     held = sorted(r.date.day for r in target_holdings(scores, moves, cal, runs).collect())
     assert held == [3, 4]
+
+
+def test_missing_or_zero_close_earns_nothing(spark):
+    closes = [10.0, 0.0, 11.0, None, 12.0, 15.0]
+    panel = spark.createDataFrame([("a", i, c) for i, c in enumerate(closes)], "symbol string, session int, close double")
+    got = [r.r for r in symbol_returns(panel).orderBy("session").collect()]
+    assert got == pytest.approx([0, 0, 0, 0, 0, 0.25])
+
+
+def test_recorded_run_ids_keep_their_zeros(spark, scratch):
+    day = dt.datetime(2025, 1, 1)
+    created = spark.createDataFrame([("000123", day), ("000045", day)], "run_id string, created_at timestamp_ntz")
+    rows = spark.createDataFrame([("000123", days(1)[0], 0.1), ("000045", days(1)[0], 0.2)], "run_id string, date date, ret double")
+    store = RunStore(spark, f"{scratch}/runs")
+    assert {r.run_id for r in store.record_report(rows, created).collect()} == {"000123", "000045"}
+    assert [r.run_id for r in store.latest_report().collect()] == ["000123"]
