@@ -91,8 +91,12 @@ def repeated_words(text: str, earlier: str) -> np.ndarray:
     shingles, place = both.ngrams(SHINGLE_WORDS, short=False)
     line = np.searchsorted(bounds, place, "right") - 1
     own = (place + SHINGLE_WORDS <= bounds[np.minimum(line + 1, len(bounds) - 1)]) & (np.diff(bounds, append=bounds[-1:])[line] >= LINE_WORDS)
-    keys = np.unique(np.stack((shingles[own], line[own].astype(np.uint64))), axis=1) if own.any() else np.empty((2, 0), np.uint64)
-    values, lines = keys[0], keys[1].astype(np.int64)
+    values, lines = shingles[own], line[own]
+    order = np.lexsort((lines, values))
+    values, lines = values[order], lines[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (values[1:] != values[:-1]) | (lines[1:] != lines[:-1])
+    values, lines = values[new], lines[new]
     size = np.bincount(lines, minlength=len(bounds))
     ours = lines < np.searchsorted(bounds, n)
     order = values[~ours]

@@ -2,9 +2,9 @@
 
 Two multinomials over hashed byte n-grams are counted, one over the documents
 labelled as good and one over the whole corpus.  A document's score is its mean
-log ratio between them.  It is kept when the score reaches the level that all but
-a small share of the good documents reach, so every document gets the same
-verdict in every run.
+log ratio between them.  It is kept when the score is at most twice as far below the
+good documents' median as all but a small share of them are, so every document
+gets the same verdict in every run.
 """
 
 from __future__ import annotations
@@ -96,14 +96,16 @@ def filter_quality(documents: DataFrame, labels: DataFrame, lost: float = LOST_T
     """Judge every document by the base rules and the log ratio.
 
     ``labels`` has doc_id and quality (1: good).  ``lost`` is the share of good
-    documents whose log ratio may fall below the level asked for.  A text that is
+    documents left out when their spread is measured.  A text that is
     null or has no words fails the base rules; without any good document the log
     ratio rejects nothing.  Every input row gives one row.
     """
     trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id"))
     scored = score_quality(documents, gram_ratios(documents, trusted)).checkpoint()
     good = scored.join(trusted.distinct(), "doc_id", "left_semi").where("n_words >= 20")
-    level = good.agg(F.percentile_approx("log_ratio", F.lit(lost), F.lit(100_000)).alias("level")).first().level
+    found = good.agg(F.percentile_approx("log_ratio", F.array(F.lit(lost), F.lit(0.5)), F.lit(100_000)).alias("levels")).first().levels
+    # The good documents' own n-grams raised their scores, so others get as much room again below them.
+    level = 2 * found[0] - found[1] if found else None
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     passed = F.lit(True) if level is None else F.col("log_ratio") >= F.lit(level)
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & passed)

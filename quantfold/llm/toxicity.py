@@ -2,8 +2,9 @@
 
 The presence of an n-gram counts, not how often it occurs.  Its value is the log
 ratio of its share in toxic to its share in other labelled documents, and a
-logistic regression weighs these values.  Only n-grams that tell the classes
-apart clearly are used, so that long harmless texts gather no noise.
+logistic regression weighs these values.  Only n-grams that speak clearly for a
+toxic text are used, so that a long harmless text gathers no noise and a long
+toxic one can't hide its insults among harmless words.
 """
 
 from __future__ import annotations
@@ -76,9 +77,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING
         return np.zeros(1 << BITS, np.float32), -30.0 if not n_toxic else 30.0
     counted = per_block(training, count, "bucket long, n_toxic long, n_other long").groupBy("bucket").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_other").alias("n_other"))
     ratio = F.log((F.col("n_toxic") + 0.5) / (n_toxic + 1.0)) - F.log((F.col("n_other") + 0.5) / (n_other + 1.0))
-    surprise = F.abs(ratio) * F.sqrt(F.col("n_toxic") + F.lit(n_toxic / n_other) * F.col("n_other"))
+    surprise = ratio * F.sqrt(F.col("n_toxic") + F.lit(n_toxic / n_other) * F.col("n_other"))
     chosen = counted.where(F.col("n_toxic") + F.col("n_other") >= LEAST_DOCUMENTS).withColumn("ratio", ratio)
-    chosen = chosen.orderBy(F.desc(surprise), "bucket").limit(features).toPandas()
+    chosen = chosen.where("ratio > 0").orderBy(F.desc(surprise), "bucket").limit(features).toPandas()
     place = np.full(1 << BITS, -1, np.int32)
     place[chosen["bucket"]] = np.arange(len(chosen))
     shared = documents.sparkSession.sparkContext.broadcast(place)
