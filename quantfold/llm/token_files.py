@@ -150,24 +150,35 @@ def decode_block(data: bytes, table: Frequencies, first: int = 0, last: int | No
     return out.reshape(-1)[: count - begin * lanes]
 
 
-def id_counts(documents: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
-    """How often each id occurs in all documents, end ids included."""
+def encode_texts(documents: DataFrame, tokenizer: str, end_id: int) -> tuple[DataFrame, np.ndarray]:
+    """Each row's doc_id and ids with ``end_id`` (as bytes, 16 bits an id where the alphabet allows), and how often each id occurs."""
     name = share_file(documents.sparkSession, tokenizer)
     alphabet = max(load(tokenizer).size, end_id + 1)
+    width = id_type(alphabet)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, counts = load(SparkFiles.get(name)), np.zeros(alphabet, np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, end = load(SparkFiles.get(name)), np.array([end_id], "<u4").tobytes()
         for block in blocks(batches):
-            ids = np.frombuffer(b"".join(tokens.encode([t or "" for t in block.column("text").to_pylist()])), "<u4")
-            counts += np.bincount(ids, minlength=alphabet)
-            counts[end_id] += block.num_rows
+            coded = [ids + end for ids in tokens.encode([t or "" for t in block.column("text").to_pylist()])]
+            yield record(doc_id=block.column("doc_id"), ids=pa.array([np.frombuffer(ids, "<u4").astype(width).tobytes() for ids in coded], pa.binary()))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(alphabet, np.int64)
+        for batch in batches:
+            counts += np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), width), minlength=alphabet)
         used = np.flatnonzero(counts)
         yield record(id=used, n=counts[used])
 
+    # Encoding is the costly part, so its result is stored for the two passes that need it.
+    encoded = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary").checkpoint()
     counts = np.zeros(alphabet, np.int64)
-    for row in documents.select("text").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for row in encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row.id] = row.n
-    return counts
+    return encoded, counts
+
+
+def id_type(alphabet: int) -> str:
+    return "<u2" if alphabet <= 1 << 16 else "<u4"
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id: int = 2) -> Frequencies:
@@ -179,29 +190,29 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
     frequency table, which is also kept in ``folder``.
     """
     spark = documents.sparkSession
-    table = Frequencies(counts := id_counts(documents, tokenizer, end_id))
-    name = share_file(spark, tokenizer)
+    encoded, counts = encode_texts(documents, tokenizer, end_id)
     spark.createDataFrame([(counts.astype("<i8").tobytes(),)], "counts binary").coalesce(1).write.parquet(f"{folder}/table")
     shared = spark.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, table = load(SparkFiles.get(name)), Frequencies(shared.value)
-        end = np.array([end_id], "<u4").tobytes()
+        table, width = Frequencies(shared.value), id_type(len(shared.value))
         part, number, docs, sizes, pending, held = None, 0, [], [], [], 0
 
         def flush() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(pending), "<u4")
+            ids = np.frombuffer(b"".join(pending), width)
             return record(
                 part=pa.array([part], pa.int32()), block=pa.array([number], pa.int32()), n_ids=pa.array([len(ids)], pa.int64()),
                 doc_ids=pa.array([docs], pa.list_(pa.int64())), sizes=pa.array([sizes], pa.list_(pa.int64())), data=pa.array([encode_block(ids, table)], pa.binary()),
             )
 
-        for rows in blocks(batches):
+        for rows in batches:
+            if not rows.num_rows:
+                continue
             part = rows.column("part")[0].as_py() if part is None else part
-            for doc, ids in zip(rows.column("doc_id").to_pylist(), tokens.encode([t or "" for t in rows.column("text").to_pylist()]), strict=True):
+            for doc, ids in zip(rows.column("doc_id").to_pylist(), rows.column("ids").to_pylist(), strict=True):
                 docs.append(doc)
-                sizes.append(len(ids) // 4 + 1)
-                pending += [ids, end]
+                sizes.append(len(ids) // np.dtype(width).itemsize)
+                pending.append(ids)
                 held += sizes[-1]
                 if held >= BLOCK_IDS:
                     yield flush()
@@ -209,9 +220,9 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
         if docs:
             yield flush()
 
-    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
     ordered.mapInArrow(run, "part int, block int, n_ids long, doc_ids array<long>, sizes array<long>, data binary").write.parquet(f"{folder}/blocks")
-    return table
+    return Frequencies(counts)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
