@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantfold.llm.components import connected_components
@@ -20,6 +20,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 KEYS, HASHES = 16, 3
 HUBS, ROUNDS = 4, 2
+#: Words of 64 bits in a document's bitmap; it has one bit for each shingle's hash modulo 512.
+BITMAP = 8
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, 2 * KEYS * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -40,10 +42,13 @@ def _sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
     for i, factor in enumerate(_FACTORS if len(filled) else ()):
         bands[:, i // HASHES] = mix(bands[:, i // HASHES] + np.minimum.reduceat(shingles * factor, at[:-1][filled]) + np.uint64(i))
     counts = np.where(sizes > 0, KEYS, 0)
+    bits = np.zeros((len(sizes), 64 * BITMAP), bool)
+    bits[np.repeat(np.arange(len(sizes)), sizes), (shingles % np.uint64(64 * BITMAP)).astype(np.int64)] = True
     whole = [sums(mix(shingles + np.uint64(salt)), at).view(np.int64) for salt in (1, 2)]
     return record(
         doc_id=batch.column("doc_id"), n_shingles=sizes.astype(np.int64), set_a=whole[0], set_b=whole[1],
         left=lists(bands[:, :KEYS].ravel().view(np.int64), counts), right=lists(bands[:, KEYS:].ravel().view(np.int64), counts),
+        bits=lists(np.packbits(bits, axis=1).ravel().view(np.int64), np.full(len(sizes), BITMAP)),
     )
 
 
@@ -66,6 +71,16 @@ def confirm(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return per_block(pairs.join(other, "b").join(own, "a"), _confirm, "a long, b long").distinct()
 
 
+def may_be_similar(bits: Column, other_bits: Column, size: Column, other_size: Column) -> Column:
+    """False only for pairs that can't be similar enough.
+
+    A bit that one document has alone stands for at least one shingle that the other lacks.
+    """
+    alone = lambda x, y: sum((F.bit_count(x[i].bitwiseAND(F.bitwise_not(y[i]))) for i in range(BITMAP)), F.lit(0))
+    common = F.least(size - alone(bits, other_bits), other_size - alone(other_bits, bits))
+    return (100 + SIMILARITY) * common >= SIMILARITY * (size + other_size)
+
+
 def shared_tables(sketches: DataFrame) -> DataFrame:
     """(bucket, id, size) for every table in which a document meets another.
 
@@ -84,17 +99,22 @@ def shared_tables(sketches: DataFrame) -> DataFrame:
     return tables.join(met, "bucket").checkpoint()
 
 
-def link(tables: DataFrame, documents: DataFrame) -> DataFrame:
+def link(tables: DataFrame, documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Component labels (id, component) of the documents that meet in ``tables`` and are similar.
 
     Large groups of copies are linked without comparing all their pairs.  In each
     round a bucket's largest component offers one member as a hub, and documents
     of other components are compared with the hubs they meet most often.  What
     still meets across components after these rounds is compared pair by pair.
+    ``bitmaps`` (id, size, bits) rule out most pairs that are not similar before
+    their texts are read, such as documents that share a long passage only.
     """
     labels = tables.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     # Only texts that meet another are shuffled again, and most documents meet none.
     documents = documents.join(labels.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").checkpoint()
+    own = bitmaps.join(labels, "id", "left_semi").select(F.col("id").alias("a"), "size", "bits").checkpoint()
+    other = own.select(F.col("a").alias("b"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
+    possible = may_be_similar(F.col("bits"), F.col("other_bits"), F.col("size"), F.col("other_size"))
     links = tested = None
     close = "100 * least(size, other_size) >= 75 * greatest(size, other_size)"
     for step in range(ROUNDS + 1):
@@ -106,8 +126,9 @@ def link(tables: DataFrame, documents: DataFrame) -> DataFrame:
             pairs = outside.select(F.col("id").alias("a"), F.col("hub.id").alias("b"), "size", F.col("hub.size").alias("other_size")).where(close)
             pairs = pairs.groupBy("a", "b").agg(F.count("size").alias("n"))
         else:
-            others = placed.select("bucket", F.col("id").alias("b"), F.col("label").alias("other_label"), F.col("size").alias("other_size"))
-            pairs = outside.select("bucket", F.col("id").alias("a"), "label", "size").join(others, "bucket").where(f"label <> other_label and {close}").select("a", "b").distinct()
+            others = placed.join(mixed, "bucket", "left_semi").select("bucket", F.col("id").alias("b"), F.col("label").alias("other_label")).join(other, "b")
+            pairs = outside.select("bucket", F.col("id").alias("a"), "label", "top").join(own, "a").join(others, "bucket")
+            pairs = pairs.where("label <> other_label and (other_label = top or a < b)").where(possible).select("a", "b").distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         if step < ROUNDS:
@@ -115,6 +136,8 @@ def link(tables: DataFrame, documents: DataFrame) -> DataFrame:
             pairs = best.select("a", F.explode("hubs.b").alias("b"))
         pairs = pairs.checkpoint()
         tested = pairs if tested is None else tested.unionByName(pairs)
+        if step < ROUNDS:
+            pairs = pairs.join(own, "a").join(other, "b").where(possible).select("a", "b")
         found = confirm(pairs, documents).checkpoint()
         links = found if links is None else links.unionByName(found)
         components = connected_components(links).checkpoint()
@@ -137,13 +160,13 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     copy like any other, but is not named: it has no component and is kept.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    kinds = "doc_id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>"
+    kinds = "doc_id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>, bits array<long>"
     sketches = per_block(rows, _sketch, kinds).checkpoint()
     named = sketches.where("n_shingles > 0 and doc_id is not null")
     copies = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
     firsts = named.join(copies.withColumnRenamed("first", "doc_id"), ["set_a", "set_b", "doc_id"])
     tables = shared_tables(firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "left", "right"))
-    near = link(tables, rows.where("doc_id is not null"))
+    near = link(tables, rows.where("doc_id is not null"), firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bits"))
     members = named.select("doc_id", "set_a", "set_b").join(copies, ["set_a", "set_b"]).select("doc_id", "first")
     classes = members.join(near.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
     classes = classes.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))

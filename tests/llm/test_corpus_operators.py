@@ -88,6 +88,13 @@ def test_near_duplicates_equal_brute_force(documents, texts):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), label[r.doc_id], label[r.doc_id] == r.doc_id)
 
 
+def test_documents_with_a_shared_passage_are_no_near_duplicates(spark):
+    passage = prose(100)
+    rows = [(i, f"{prose(60)} {passage}") for i in range(60)] + [(100 + i, f"{passage} {prose(8)}") for i in range(30)]
+    got = {r.doc_id: r.component_id for r in group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i for i in range(60)} | {100 + i: 100 for i in range(30)}
+
+
 def test_passages_go_from_all_but_the_first_document(spark):
     passage, line = prose(60), prose(40)
     rows = [(1, f"{prose(50)} {passage} {prose(30)}"), (2, f"{prose(20)} {passage} {prose(70)}\nshort line"), (3, f"{prose(90)}\nshort line"), (4, f"{line}\n{prose(30)}"), (5, f"{prose(30)}\n{changed(line, 1)}"), (6, None), (7, "")]
