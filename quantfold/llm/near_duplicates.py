@@ -20,8 +20,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 KEYS, HASHES = 16, 3
 HUBS, ROUNDS = 4, 2
-#: Words of 64 bits in a document's bitmap; it has one bit for each shingle's hash modulo 512.
-BITMAP = 8
+#: Words of 64 bits in a document's bitmap; it has one bit for each shingle's hash modulo 1024.
+BITMAP = 16
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, 2 * KEYS * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -48,7 +48,7 @@ def _sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
     return record(
         doc_id=batch.column("doc_id"), n_shingles=sizes.astype(np.int64), set_a=whole[0], set_b=whole[1],
         left=lists(bands[:, :KEYS].ravel().view(np.int64), counts), right=lists(bands[:, KEYS:].ravel().view(np.int64), counts),
-        bits=lists(np.packbits(bits, axis=1).ravel().view(np.int64), np.full(len(sizes), BITMAP)),
+        bits=lists(np.column_stack((bits.sum(1), np.packbits(bits, axis=1).view(np.int64))).ravel(), np.full(len(sizes), BITMAP + 1)),
     )
 
 
@@ -75,9 +75,10 @@ def may_be_similar(bits: Column, other_bits: Column, size: Column, other_size: C
     """False only for pairs that can't be similar enough.
 
     A bit that one document has alone stands for at least one shingle that the other lacks.
+    The first element of ``bits`` is the number of bits set in the others.
     """
-    alone = lambda x, y: sum((F.bit_count(x[i].bitwiseAND(F.bitwise_not(y[i]))) for i in range(BITMAP)), F.lit(0))
-    common = F.least(size - alone(bits, other_bits), other_size - alone(other_bits, bits))
+    both = sum((F.bit_count(F.get(bits, F.lit(i)).bitwiseAND(F.get(other_bits, F.lit(i)))) for i in range(1, BITMAP + 1)), F.lit(0))
+    common = both + F.least(size - F.get(bits, F.lit(0)), other_size - F.get(other_bits, F.lit(0)))
     return (100 + SIMILARITY) * common >= SIMILARITY * (size + other_size)
 
 
