@@ -19,7 +19,7 @@ from quantfold.llm.text import Block, lists, mix, per_block, record, sets_of, su
 SHINGLE_WORDS = 5
 SIMILARITY = 75
 KEYS, HASHES = 16, 3
-HUBS, ROUNDS = 4, 2
+HUBS, ROUNDS = 4, 1
 #: Words of 64 bits in a document's bitmap; it has one bit for each shingle's hash modulo 1024.
 BITMAP = 16
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, 2 * KEYS * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -103,8 +103,8 @@ def shared_tables(sketches: DataFrame) -> DataFrame:
 def link(tables: DataFrame, documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Component labels (id, component) of the documents that meet in ``tables`` and are similar.
 
-    Large groups of copies are linked without comparing all their pairs.  In each
-    round a bucket's largest component offers one member as a hub, and documents
+    Large groups of copies are linked without comparing all their pairs.  First,
+    each bucket's largest component offers one member as a hub, and documents
     of other components are compared with the hubs they meet most often.  What
     still meets across components after these rounds is compared pair by pair.
     ``bitmaps`` (id, size, bits) rule out most pairs that are not similar before
@@ -142,7 +142,8 @@ def link(tables: DataFrame, documents: DataFrame, bitmaps: DataFrame) -> DataFra
         found = confirm(pairs, documents).checkpoint()
         links = found if links is None else links.unionByName(found)
         components = connected_components(links).checkpoint()
-        labels = tables.select("id").distinct().join(components, "id", "left").select("id", F.coalesce("component", "id").alias("label")).checkpoint()
+        if step < ROUNDS:
+            labels = own.select(F.col("a").alias("id")).join(components, "id", "left").select("id", F.coalesce("component", "id").alias("label")).checkpoint()
     return components
 
 
