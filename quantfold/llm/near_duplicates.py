@@ -106,7 +106,7 @@ def link(tables: DataFrame, documents: DataFrame, bitmaps: DataFrame) -> DataFra
     Large groups of copies are linked without comparing all their pairs.  First,
     each bucket's largest component offers one member as a hub, and documents
     of other components are compared with the hubs they meet most often.  What
-    still meets across components after these rounds is compared pair by pair.
+    still meets across components after that is compared pair by pair.
     ``bitmaps`` (id, size, bits) rule out most pairs that are not similar before
     their texts are read, such as documents that share a long passage only.
     """
