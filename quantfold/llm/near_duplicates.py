@@ -100,26 +100,30 @@ def shared_tables(sketches: DataFrame) -> DataFrame:
     return tables.join(met, "bucket").checkpoint()
 
 
-def link(tables: DataFrame, documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
+def link(tables: DataFrame, documents: DataFrame, sketches: DataFrame) -> DataFrame:
     """Component labels (id, component) of the documents that meet in ``tables`` and are similar.
 
     Large groups of copies are linked without comparing all their pairs.  First,
     each bucket's largest component offers one member as a hub, and documents
     of other components are compared with the hubs they meet most often.  What
     still meets across components after that is compared pair by pair.
-    ``bitmaps`` (id, size, bits) rule out most pairs that are not similar before
-    their texts are read, such as documents that share a long passage only.
+    The bitmaps in ``sketches`` (id, size, bits, left) rule out most pairs
+    that are not similar before their texts are read, such as documents that share
+    a long passage only.
     """
     labels = tables.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     # Only texts that meet another are shuffled again, and most documents meet none.
     documents = documents.join(labels.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").checkpoint()
-    own = bitmaps.join(labels, "id", "left_semi").select(F.col("id").alias("a"), "size", "bits").checkpoint()
-    other = own.select(F.col("a").alias("b"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"))
+    own = sketches.join(labels, "id", "left_semi").select(F.col("id").alias("a"), "size", "bits", "left").checkpoint()
+    other = own.select(F.col("a").alias("b"), *(F.col(c).alias(f"other_{c}") for c in ("size", "bits", "left")))
     possible = may_be_similar(F.col("bits"), F.col("other_bits"), F.col("size"), F.col("other_size"))
+    # Documents that share a table share one of its left keys; only the least of these gives out their pair.
+    by_key = own.select(F.col("a").alias("id"), "size", F.explode("left").alias("bucket"))
+    least_key = F.col("bucket") == F.array_min(F.array_intersect("left", "other_left"))
     links = tested = None
     close = "100 * least(size, other_size) >= 75 * greatest(size, other_size)"
     for step in range(ROUNDS + 1):
-        placed = tables.join(labels, "id")
+        placed = (tables if step < ROUNDS else by_key).join(labels, "id")
         groups = placed.groupBy("bucket", "label").agg(F.count("id").alias("n"), F.min_by(F.struct("id", "size"), F.xxhash64("id", F.lit(step))).alias("hub"))
         mixed = groups.groupBy("bucket").agg(F.max_by("hub", "n").alias("hub"), F.max_by("label", "n").alias("top"), F.count("label").alias("c")).where("c > 1")
         outside = placed.join(mixed, "bucket").where("label <> top")
@@ -129,7 +133,7 @@ def link(tables: DataFrame, documents: DataFrame, bitmaps: DataFrame) -> DataFra
         else:
             others = placed.join(mixed, "bucket", "left_semi").select("bucket", F.col("id").alias("b"), F.col("label").alias("other_label")).join(other, "b")
             pairs = outside.select("bucket", F.col("id").alias("a"), "label", "top").join(own, "a").join(others, "bucket")
-            pairs = pairs.where("label <> other_label and (other_label = top or a < b)").where(possible).select("a", "b").distinct()
+            pairs = pairs.where("label <> other_label and (other_label = top or a < b)").where(possible).where(least_key).select("a", "b")
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         if step < ROUNDS:
@@ -167,8 +171,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     named = sketches.where("n_shingles > 0 and doc_id is not null")
     copies = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
     firsts = named.join(copies.withColumnRenamed("first", "doc_id"), ["set_a", "set_b", "doc_id"])
-    tables = shared_tables(firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "left", "right"))
-    near = link(tables, rows.where("doc_id is not null"), firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bits"))
+    firsts = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "left", "right", "bits")
+    near = link(shared_tables(firsts), rows.where("doc_id is not null"), firsts)
     members = named.select("doc_id", "set_a", "set_b").join(copies, ["set_a", "set_b"]).select("doc_id", "first")
     classes = members.join(near.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
     classes = classes.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
