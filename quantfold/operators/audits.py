@@ -106,6 +106,30 @@ def history_revisions(history: DataFrame) -> DataFrame:
     )
 
 
+def refetch_worklist(bars: DataFrame, snapshots: DataFrame, history: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Codes of the newest snapshot landing that were never fetched, or whose stored prices do not join up.
+
+    A date breaks a code's prices when every positive previous close on it is at
+    least ``tolerance`` away from every positive close on the code's bar date before.
+    """
+    newest = snapshots.agg(F.max("fetched_at").alias("fetched_at"))
+    codes = snapshots.join(F.broadcast(newest), "fetched_at", "left_semi").select("code").distinct()
+    positive = {c: F.collect_set(F.when(F.col(c) > 0, F.col(c))) for c in ("pre_close", "close")}
+    days = (
+        bars.filter(F.col("trade_date").isNotNull()).withColumnRenamed("ts_code", "code").join(codes, "code", "left_semi")
+        .groupBy("code", "trade_date").agg(*[prices.alias(c) for c, prices in positive.items()])
+        .withColumn("before", F.lag("close").over(Window.partitionBy("code").orderBy("trade_date")))
+    )
+    joins_up = F.exists("pre_close", lambda p: F.exists("before", lambda c: F.abs(p - c) < tolerance))
+    broken = days.filter((F.size("pre_close") > 0) & (F.size("before") > 0) & ~joins_up)
+    breaks = broken.groupBy("code").agg(F.count(F.lit(1)).alias("breaks"), F.min("trade_date").alias("first_break"))
+    fetched = history.select(F.col("requested_code").alias("code")).distinct().withColumn("fetched", F.lit(True))
+    listed = codes.join(fetched, "code", "left").join(breaks, "code", "left")
+    return listed.select(
+        "code", F.col("fetched").isNull().alias("never_loaded"), F.coalesce("breaks", F.lit(0)).cast("long").alias("breaks"), "first_break"
+    ).filter(F.col("never_loaded") | (F.col("breaks") > 0))
+
+
 def duplicate_bar_keys(bars: DataFrame) -> DataFrame:
     """(ts_code, trade_date) keys held by two or more bars, with how many distinct versions the copies have.
 

@@ -147,6 +147,25 @@ def reload_history(history: DataFrame) -> DataFrame:
     return history_fetch_bars(history.join(latest, ["requested_code", "fetched_at"], "left_semi")).select(*BAR_COLUMNS)
 
 
+def requested_bounds(requests: DataFrame) -> DataFrame:
+    """(code, first, last) of each code's newest request; requests with a bound that is no date are ignored."""
+    first, last = (F.try_to_date(c, "yyyyMMdd") for c in ("start_date", "end_date"))
+    dated = requests.select("code", "requested_at", "request_id", first.alias("first"), last.alias("last")).dropna(subset=["first", "last"])
+    newest = dated.groupBy("code").agg(F.max_by(F.struct("first", "last"), F.struct("requested_at", "request_id")).alias("bounds"))
+    return newest.select("code", "bounds.*")
+
+
+def load_requested_history(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """Bars of each requested code's newest fetch, within the dates of its newest request.
+
+    Rows outside the bounds are dropped first, so the first row kept has no earlier close.
+    """
+    day = F.try_to_date("date", "yyyy-MM-dd")
+    newest = history.join(latest_fetches(history), ["requested_code", "fetched_at"], "left_semi")
+    wanted = newest.join(requested_bounds(requests).withColumnRenamed("code", "requested_code"), "requested_code")
+    return history_fetch_bars(wanted.filter(day.between(F.col("first"), F.col("last")))).select(*BAR_COLUMNS)
+
+
 # --------------------------------------------------------------------------- index
 
 

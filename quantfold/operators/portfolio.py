@@ -85,11 +85,11 @@ def target_holdings(
     inside the run's test segment are picked.
     """
     cal = F.broadcast(calendar.select("date", "session"))
-    runs_b = F.broadcast(runs)
-    scored = scores.crossJoin(runs_b)
+    # A date's ranking is the same for every run, so scores are ranked once, as deep as any run needs.
+    deepest = runs.agg(F.max("k")).first()[0] or 0
+    picks = daily_top_k(scores, deepest).join(F.broadcast(runs), F.col("rank") <= F.col("k"))
     if restrict_picks:
-        scored = scored.filter((F.col("date") >= F.col("test_start")) & (F.col("date") <= F.col("test_end")))
-    picks = daily_top_k(scored, "k", by=("run_id", "date"))
+        picks = picks.filter((F.col("date") >= F.col("test_start")) & (F.col("date") <= F.col("test_end")))
     cands = (
         picks.join(cal, "date")
         .select("run_id", "symbol", (F.col("session") + F.col("delay")).alias("session"), "k", "limit_move", "fill_price")
@@ -130,6 +130,22 @@ def rebalance_trades(holdings: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def turnover_summary(report: DataFrame, holdings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run: report days, mean daily turnover, return lost to costs, and share of days with all ``k`` slots held.
+
+    ``cost_drag`` is the total return before costs minus the one after them.
+    """
+    held = holdings.groupBy("run_id", "date").agg(F.count("symbol").alias("held"))
+    full = held.join(F.broadcast(runs.select("run_id", "k")), "run_id").filter(F.col("held") >= F.col("k"))
+    days = report.join(full.select("run_id", "date", F.lit(True).alias("full")), ["run_id", "date"], "left")
+    return days.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("turnover").alias("mean_turnover"),
+        (F.product(1 + F.col("ret")) - F.product(1 + F.col("ret") - F.col("cost"))).alias("cost_drag"),
+        (F.count("full") / F.count(F.lit(1))).alias("full_share"),
+    )
+
+
 def symbol_returns(panel: DataFrame) -> DataFrame:
     """Close-to-close return of each panel row over the previous session; NULL or zero prices give 0."""
     prev = F.lag("close").over(Window.partitionBy("symbol").orderBy("session"))

@@ -11,9 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantfold.functions import INDEX_CODE
 from quantfold.operators.calendar import date_sessions
 from quantfold.operators.metrics import information_ratio as info_ratio
-from quantfold.operators.metrics import drawdown, equity_curve, long_returns, performance_summary as perf
+from quantfold.operators.metrics import (
+    drawdown,
+    equity_curve,
+    index_declines,
+    long_returns,
+    performance_summary as perf,
+    returns_in_declines,
+)
 from quantfold.operators.portfolio import (
     REPORT_COLUMNS,
     benchmark_returns,
@@ -23,6 +31,7 @@ from quantfold.operators.portfolio import (
     run_table,
     target_holdings as holdings_of,
     tradability,
+    turnover_summary,
 )
 from quantfold.operators.scoring import daily_top_k, formula_scores as formula_of, roc_auc
 from quantfold.plans.common import Pipeline, between
@@ -171,7 +180,23 @@ def run_configs(spark: SparkSession, root: str) -> DataFrame:
     return read_landing(spark, root, "run_configs").dropDuplicates(["run_id"])
 
 
-def _record_all_runs(spark: SparkSession, root: str, out: str | None) -> RunStore:
+def index_decline_stress_test(spark: SparkSession, root: str) -> DataFrame:
+    """How the top-5 rotation fares in each decline of the index, over the whole history."""
+    p = Pipeline(spark, root)
+    bt = Backtest(p, run_table(spark, test_start="1900-01-01", test_end="9999-12-31"), _scores(p), restrict_picks=False)
+    index = p.panel.filter(F.col("symbol") == INDEX_CODE).select("date", "close")
+    return returns_in_declines(index_declines(index).checkpoint(), bt.report.select("date", "ret")).select(
+        "peak_date", "trough_date", "end_date", "recovered", "bench_return", "strategy_return", "strategy_drawdown"
+    )
+
+
+def run_turnover_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per configured run: mean daily turnover, return lost to costs, and share of days fully invested."""
+    store, bt = _record_all_runs(spark, root, out)
+    return turnover_summary(store.reports(), bt.holdings, bt.runs)
+
+
+def _record_all_runs(spark: SparkSession, root: str, out: str | None) -> tuple[RunStore, Backtest]:
     p = Pipeline(spark, root)
     configs = run_configs(spark, root)
     runs = configs.select(*[c for c in configs.columns if c in
@@ -180,22 +205,22 @@ def _record_all_runs(spark: SparkSession, root: str, out: str | None) -> RunStor
     bt = Backtest(p, runs, _scores(p), restrict_picks=True)
     store = RunStore(spark, out or job_dir(spark, "runs"))
     store.record_report(bt.report, configs.select("run_id", "created_at"))
-    return store
+    return store, bt
 
 
 def multi_run_backtest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every configured run evaluated in one job on the formula score, each report recorded."""
-    return _record_all_runs(spark, root, out).reports().select(*REPORT_COLUMNS)
+    return _record_all_runs(spark, root, out)[0].reports().select(*REPORT_COLUMNS)
 
 
 def latest_run_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The daily report of the most recently recorded run (greatest created_at, then run_id)."""
-    return _record_all_runs(spark, root, out).latest_report().select(*REPORT_COLUMNS)
+    return _record_all_runs(spark, root, out)[0].latest_report().select(*REPORT_COLUMNS)
 
 
 def latest_run_performance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The latest recorded run's strategy and benchmark performance, side by side."""
-    report = _record_all_runs(spark, root, out).latest_report()
+    report = _record_all_runs(spark, root, out)[0].latest_report()
     summary = perf(long_returns(report), keys=("run_id", "series"))
     for row in summary.orderBy("series").collect():  # two rows
         say("latest run %s", row.asDict())

@@ -10,6 +10,7 @@ from quantfold.operators.audits import (
     backfill_summary,
     duplicate_bar_keys as duplicates_of,
     history_revisions as revisions_of,
+    refetch_worklist as worklist_of,
     snapshot_universe as universe_of,
     vendor_junk_audit as junk_of,
 )
@@ -18,6 +19,7 @@ from quantfold.operators.ingest import (
     BAR_COLUMNS,
     bar_counts_by_date as counts_of,
     latest_index_bars,
+    load_requested_history,
     load_snapshots,
     reload_history,
     replace_code,
@@ -77,6 +79,23 @@ def history_backfill_reload(spark: SparkSession, root: str, out: str | None = No
     return table.publish(reload_history(Landings(spark, root).history_bars))
 
 
+def requested_history_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace the bar table with the history that was requested: its codes, within each request's dates."""
+    L = Landings(spark, root)
+    table = BarTable(spark, out or job_dir(spark, "bars"))
+    bars = table.publish(load_requested_history(L.history_bars, L.backfill_requests))
+    asked = L.backfill_requests.select("code").distinct()
+    loaded = asked.join(bars.select(F.col("ts_code").alias("code")), "code", "left_semi")
+    say("%d of %d requested codes loaded", loaded.count(), asked.count())
+    return bars
+
+
+def refetch_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Codes whose history must be downloaded again: never loaded, or with prices that no longer join up."""
+    p = Pipeline(spark, root)
+    return worklist_of(p.bars, p.landings.spot_snapshots, p.landings.history_bars)
+
+
 def benchmark_index_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Delete every index bar and insert the newest index landing; returns the index rows."""
     table = BarTable(spark, out or job_dir(spark, "bars"))

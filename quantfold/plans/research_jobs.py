@@ -18,7 +18,7 @@ from quantfold.operators.models import (
     train_rank_regressor,
 )
 from quantfold.operators.portfolio import REPORT_COLUMNS, run_table
-from quantfold.operators.ranking import approx_percentile_ranks, rank_dataset
+from quantfold.operators.ranking import approx_percentile_ranks, rank_correlation, rank_dataset
 from quantfold.operators.scoring import binned_auc as binned_auc_of, formula_scores, roc_auc
 from quantfold.plans.backtest_jobs import Backtest
 from quantfold.plans.common import Pipeline, between
@@ -54,6 +54,16 @@ def approx_cross_section_ranks(spark: SparkSession, root: str) -> DataFrame:
     return approx_percentile_ranks(_stocks(p.factors), FACTOR_NAMES).select("symbol", "date", *FACTOR_NAMES)
 
 
+def factor_rank_ic(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and factor: rank correlation with the next session's return, to see which factors carry signal."""
+    rows = _stocks(Pipeline(spark, root).factors_and_labels)
+    long = rows.unpivot(["date", "label_next_ret"], FACTOR_NAMES, "factor", "value")
+    daily = rank_correlation(long, "value", "label_next_ret", ("date", "factor")).select("date", "factor", "pairs", "ic").checkpoint()
+    for row in daily.groupBy("factor").agg(F.avg("ic").alias("mean_ic")).orderBy("factor").collect():  # one row per factor
+        say("mean rank correlation of %s: %s", row.factor, row.mean_ic)
+    return daily
+
+
 def binned_auc(spark: SparkSession, root: str) -> DataFrame:
     """ROC AUC of the formula score against the burst class from about 1,000 score levels."""
     p = Pipeline(spark, root)
