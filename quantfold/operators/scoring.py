@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from quantfold.functions import INDEX_CODE, round6
 
 
-def formula_scores(factors: DataFrame, index_code: str = INDEX_CODE) -> DataFrame:
-    """Deterministic signal: lower shadow ratio minus 20-session return, rounded to six decimals."""
+def formula_scores(factors: DataFrame, index_code: str = INDEX_CODE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Deterministic signal: lower shadow ratio minus 20-session return, rounded to six decimals.
+
+    ``keep`` names further columns of ``factors`` to return, such as labels.
+    """
     return (
         factors.filter(
             (F.col("symbol") != F.lit(index_code))
             & F.col("lower_shadow_ratio").isNotNull()
             & F.col("return_20d").isNotNull()
         )
-        .select("symbol", "date", round6(F.col("lower_shadow_ratio") - F.col("return_20d")).alias("score"))
+        .select("symbol", "date", round6(F.col("lower_shadow_ratio") - F.col("return_20d")).alias("score"), *keep)
     )
 
 

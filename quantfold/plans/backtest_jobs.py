@@ -56,11 +56,8 @@ def formula_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def formula_score_auc(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC AUC of the formula score against the burst class on labelled test rows."""
-    p = Pipeline(spark, root)
-    rows = _scores(p).join(p.labels, ["symbol", "date"]).filter(
-        between("date", TEST_START, LABEL_END) & F.col("label_max_ret").isNotNull()
-    )
-    return roc_auc(rows, "score", "label_class")
+    labelled = Pipeline(spark, root).factors_and_labels.filter(between("date", TEST_START, LABEL_END) & F.col("label_max_ret").isNotNull())
+    return roc_auc(formula_of(labelled, keep=("label_class",)), "score", "label_class")
 
 
 def daily_top5_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -77,10 +74,8 @@ def tradability_mask(spark: SparkSession, root: str) -> DataFrame:
 def limit_move_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per trading day: stocks traded, at the up or down limit, and blocked from buying."""
     p = Pipeline(spark, root)
-    mask = tradability(price_moves(p.panel), 0.095, "close")
-    moves = price_moves(p.panel).select("symbol", "session", "close")
-    rows = mask.join(moves, ["symbol", "session"]).filter(F.col("close").isNotNull())
-    return rows.groupBy("date").agg(
+    traded = price_moves(p.panel).filter(F.col("close").isNotNull())
+    return tradability(traded, 0.095, "close").groupBy("date").agg(
         F.count(F.lit(1)).alias("traded"),
         F.count(F.when(F.col("move") >= 0.095, 1)).alias("limit_up"),
         F.count(F.when(F.col("move") <= -0.095, 1)).alias("limit_down"),

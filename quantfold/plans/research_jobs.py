@@ -66,11 +66,8 @@ def factor_rank_ic(spark: SparkSession, root: str) -> DataFrame:
 
 def binned_auc(spark: SparkSession, root: str) -> DataFrame:
     """ROC AUC of the formula score against the burst class from about 1,000 score levels."""
-    p = Pipeline(spark, root)
-    rows = formula_scores(p.factors).join(p.labels, ["symbol", "date"]).filter(
-        between("date", SPLIT, TEST_END) & F.col("label_max_ret").isNotNull()
-    )
-    return binned_auc_of(rows, "score", "label_class")
+    labelled = Pipeline(spark, root).factors_and_labels.filter(between("date", SPLIT, TEST_END) & F.col("label_max_ret").isNotNull())
+    return binned_auc_of(formula_scores(labelled, keep=("label_class",)), "score", "label_class")
 
 
 class BurstClassifier:
@@ -90,8 +87,8 @@ class BurstClassifier:
         return predict_probability(self.model, test).select("symbol", "date", "prob_burst")
 
     def auc(self) -> DataFrame:
-        scored = self.test_scores().join(self.p.labels, ["symbol", "date"]).filter(F.col("label_max_ret").isNotNull())
-        return roc_auc(scored, "prob_burst", "label_class")
+        labelled = self.rows.filter(between("date", SPLIT, TEST_END) & F.col("label_max_ret").isNotNull())
+        return roc_auc(predict_probability(self.model, labelled), "prob_burst", "label_class")
 
     def importance(self, path: str) -> DataFrame:
         return feature_importance(self.p.spark, self.model, FACTOR_NAMES, path)

@@ -30,8 +30,14 @@ PANEL_SCHEMA = T.StructType(
 
 
 class StoreTables:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    """A panel store below one folder.
+
+    Each update adds a part to the panel; the update that makes them more than
+    ``max_parts`` also rewrites them as one, so that reads stay quick.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 64):
+        self.spark, self.path, self.max_parts = spark, path, max_parts
         self.tables = VersionedTables(spark, path)
 
     def current(self) -> Version | None:
@@ -83,7 +89,8 @@ class StoreTables:
             "panel": prev.tables["panel"] + [self._write_panel(added)],
         }
         batches = prev.meta.get("batches", []) + ([batch_id] if batch_id is not None else [])
-        return self.read(self.tables.publish(tables, {**prev.meta, "batches": batches}))
+        version = self.tables.publish(tables, {**prev.meta, "batches": batches})
+        return self.compact() if len(tables["panel"]) > self.max_parts else self.read(version)
 
     def apply_repair(self, batch: DataFrame, fields=("open", "close", "high", "low")) -> Store:
         """Rewrite ``fields`` of the batch's symbols (frozen calendar) and publish a full new version."""

@@ -37,3 +37,15 @@ def test_growth_by_date_equals_applying_each_date(spark, scratch):
     assert len(a) == len(b) == 5
     for va, vb in zip(a, b):
         assert snapshot(looped, va) == snapshot(grown, vb)
+
+
+def test_many_updates_are_compacted_without_a_change_of_rows(spark, scratch):
+    stored = build_store(spark.createDataFrame([bar("A", 1, 1.0)], SCHEMA))
+    few, many = StoreTables(spark, f"{scratch}/few", max_parts=2), StoreTables(spark, f"{scratch}/many")
+    for store in (few, many):
+        store.publish_full(stored)
+        for d in (2, 3, 4):
+            store.apply_update(spark.createDataFrame([bar("A", d, float(d))], SCHEMA), batch_id=str(d))
+    assert len(few.current().tables["panel"]) == 2 and len(many.current().tables["panel"]) == 4
+    assert snapshot(few, few.current()) == snapshot(many, many.current())
+    assert few.current().meta == many.current().meta
