@@ -104,6 +104,26 @@ def test_passages_go_from_all_but_the_first_document(spark):
     assert got[5].n_removed == 40 and got[1].text == rows[0][1] and got[6].text is None and got[7].text == ""
 
 
+def test_near_copies_of_lines_are_found_behind_a_common_template(spark):
+    """Earlier lines share most shingles with each pair of near copies, but are not similar enough themselves."""
+    own, rows = random.Random(8), []
+    with_words = lambda words, new: " ".join(new.get(i, w) for i, w in enumerate(words))
+    for k in range(12):
+        line = prose(47, own).split()
+        rows += [(100 * k + i, with_words(line, {11: f"a{i}", 35: f"b{i}"})) for i in range(40)]
+        rows += [(5000 + k, " ".join(line)), (6000 + k, with_words(line, {23: "changed"}))]
+    got = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r.earlier for i, r in got.items() if r.n_removed} == {6000 + k: [5000 + k] for k in range(12)}
+
+
+def test_passages_go_whole_when_an_earlier_document_has_their_middle(spark):
+    for _ in range(5):
+        words = prose(100).split()
+        rows = [(1, f"{prose(9)} {' '.join(words[24:76])} {prose(9)}"), (2, f"{prose(9)} {' '.join(words)} {prose(9)}"), (3, f"{prose(9)} {' '.join(words)} {prose(9)}"), (4, f"{prose(40)} {' '.join(words[:24])} {prose(40)}")]
+        got = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert [got[i].n_removed for i in (1, 2, 3, 4)] == [0, 52, 100, 24] and got[3].removed == [" ".join(words)]
+
+
 def test_contamination_equals_brute_force(spark):
     items = {"a": prose(40), "b": prose(5), "c": None, "d": "", "e": prose(13), "f": "solitary"}
     texts = [prose(100), f"{prose(20)} {items['a']}", f"{' '.join(items['a'].split()[5:19])} {prose(300)}", f"x {items['b'].upper()}! y", items["e"], " ".join(items["e"].split()[:12]), None, "", "a solitary word"]
