@@ -229,6 +229,15 @@ def test_language_model_counts_and_scores(labelled):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_every_counted_word_raises_the_score_alike(labelled):
+    """Words found by the join count as much as those looked up where the documents lie."""
+    few, all_words = (
+        {r.doc_id: r.score for r in score_documents(labelled.select("doc_id", "text"), F.col("doc_id") % 5 == 1, f"{TOKENIZERS}/byte_bpe_50k.tiktoken", rows=100, frequent=n).collect()}
+        for n in (5, 100_000)
+    )
+    assert len(few) == 602 and few == pytest.approx(all_words, rel=1e-4)
+
+
 def test_main_text_of_unseen_pages(spark):
     field, right, seen = train_field(labelled_pages(300)), 0, labelled_pages(60, seed=77)
     for page in seen:
