@@ -57,7 +57,6 @@ class ByteTokens(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         super().__init__()
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
         self.size = self.library.get_vocab_size()
 
     def encode(self, texts: list[str]) -> list[bytes]:

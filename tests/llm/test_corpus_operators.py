@@ -157,9 +157,11 @@ def test_token_files_keep_order_and_ids(spark, documents, texts, scratch):
     from tokenizers import Tokenizer
 
     path = f"{TOKENIZERS}/byte_bpe_50k.json"
-    write_token_files(documents.where("doc_id is not null").dropDuplicates(["doc_id"]), path, scratch + "/ids")
+    # Made up: a text that spells out a special token, which the library takes for the token itself.
+    texts = [*texts, "a <|endoftext|> b<|endoftext|>"]
+    special = spark.createDataFrame([(len(texts) - 1, texts[-1], "en", None)], documents.schema)
+    write_token_files(documents.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(special), path, scratch + "/ids")
     library, start = Tokenizer.from_file(path), 0
-    library.encode_special_tokens = True
     got = {r.doc_id: r for r in read_token_files(spark, scratch + "/ids").collect()}
     for i, text in enumerate(texts):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
