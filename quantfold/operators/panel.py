@@ -8,6 +8,7 @@ are NULL; values are stored at single precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,17 +34,16 @@ class Store:
     panel: DataFrame
 
 
-def select_fields(df: DataFrame, include=(), exclude=()) -> list[str]:
-    """Field names to store: an include list wins over an exclude list; neither means all.
+def select_fields(df: DataFrame, include: str | Iterable[str] = (), exclude: str | Iterable[str] = ()) -> DataFrame:
+    """Symbol, date and the fields to store: an include list wins over an exclude list; neither means all.
 
-    Names are trimmed and lower-cased; unknown names are skipped.
+    A list may be one text with commas.  Names are trimmed, unknown ones are skipped, and
+    case doesn't matter; the result's names are lower-cased.
     """
-    present = {c.lower(): c for c in df.columns if c not in ("symbol", "date")}
-    if include:
-        wanted = [n.strip().lower() for n in include]
-        return [present[n] for n in wanted if n in present]
-    dropped = {n.strip().lower() for n in exclude}
-    return [c for low, c in present.items() if low not in dropped]
+    names = lambda listed: [n.strip().lower() for n in (listed.split(",") if isinstance(listed, str) else listed)]
+    present = {c.lower(): c for c in df.columns if c.lower() not in ("symbol", "date")}
+    wanted = names(include) if include else [n for n in present if n not in names(exclude)]
+    return df.select("symbol", "date", *[F.col(f"`{present[n]}`").alias(n) for n in dict.fromkeys(wanted) if n in present])
 
 
 def dedupe_rows(df: DataFrame, fields: list[str] = STORE_FIELDS) -> DataFrame:
@@ -144,7 +144,8 @@ def repair_store(
     instrument ranges are recomputed from the result.
     """
     fields = list(fields)
-    others = [c for c in STORE_FIELDS if c not in fields]
+    columns = store.panel.columns
+    others = [c for c in columns if c not in ("symbol", "date", "session", *fields)]
     cal = store.calendar.select("date", "session")
     fixes = dedupe_rows(batch, fields).join(cal.select("date"), "date", "left_semi")
     touched = fixes.select("symbol").distinct()
@@ -157,9 +158,9 @@ def repair_store(
     rebuilt = (
         grid.join(fixes, ["symbol", "date"], "left")
         .join(stored.select("symbol", "date", *others), ["symbol", "date"], "left")
-        .select(*PANEL_COLUMNS)
+        .select(*columns)
     )
-    panel = store.panel.join(touched, "symbol", "left_anti").select(*PANEL_COLUMNS).unionByName(rebuilt)
+    panel = store.panel.join(touched, "symbol", "left_anti").select(*columns).unionByName(rebuilt)
     instruments = panel.groupBy("symbol").agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"))
     return Store(store.calendar, instruments, panel)
 

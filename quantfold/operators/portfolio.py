@@ -38,13 +38,15 @@ def run_table(spark, **overrides) -> DataFrame:
 
 
 def price_moves(panel: DataFrame, index_code: str = INDEX_CODE) -> DataFrame:
-    """Per stock panel row: close, open and both prices' move against the last traded close before it."""
-    earlier = Window.partitionBy("symbol").orderBy("session").rowsBetween(Window.unboundedPreceding, -1)
+    """Per stock panel row: close, open, both prices' move against the last traded close before it, and the previous session's close."""
+    ordered = Window.partitionBy("symbol").orderBy("session")
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     last_close = F.last("close", ignorenulls=True).over(earlier)
     return panel.filter(F.col("symbol") != F.lit(index_code)).select(
         "symbol", "date", "session", "close", "open",
         (safe_ratio(F.col("close"), last_close) - 1).alias("move_close"),
         (safe_ratio(F.col("open"), last_close) - 1).alias("move_open"),
+        F.lag("close").over(ordered).alias("prev_close"),
     )
 
 
@@ -66,7 +68,7 @@ def tradability(moves: DataFrame, limit=0.095, price="close") -> DataFrame:
     fill = F.col(price) if price in moves.columns else F.lit(price)
     p, move = _price_and_move(fill)
     return moves.select(
-        *[c for c in moves.columns if c not in ("close", "open", "move_close", "move_open")],
+        *[c for c in moves.columns if c not in ("close", "open", "move_close", "move_open", "prev_close")],
         move.alias("move"),
         (p.isNotNull() & (move.isNull() | (move < lim))).alias("can_buy"),
         (p.isNotNull() & (move.isNull() | (move > -lim))).alias("can_sell"),
@@ -74,7 +76,8 @@ def tradability(moves: DataFrame, limit=0.095, price="close") -> DataFrame:
 
 
 def target_holdings(
-    scores: DataFrame, moves: DataFrame, calendar: DataFrame, runs: DataFrame, restrict_picks: bool = True
+    scores: DataFrame, moves: DataFrame, calendar: DataFrame, runs: DataFrame, restrict_picks: bool = True,
+    stop_loss: float | None = None,
 ) -> DataFrame:
     """Held (run_id, date, session, symbol, weight) of the top-k rotation.
 
@@ -83,6 +86,10 @@ def target_holdings(
     is held from its first buyable session to the streak's end, at weight 1/k;
     blocked slots stay in cash.  With ``restrict_picks`` only scores dated
     inside the run's test segment are picked.
+
+    With ``stop_loss`` (0.05 for 5%), a symbol held on the previous session is sold when
+    its close falls by more than that in one session, and stays out until its streak
+    ends.  A missing or zero close triggers nothing.
     """
     cal = F.broadcast(calendar.select("date", "session"))
     # A date's ranking is the same for every run, so scores are ranked once, as deep as any run needs.
@@ -103,7 +110,13 @@ def target_holdings(
     held_from = Window.partitionBy("run_id", "symbol", "_streak").orderBy("session").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    held = with_mask.withColumn("_held", F.max(can_buy.cast("int")).over(held_from)).filter(F.col("_held") == 1)
+    held = with_mask.withColumn("_held", F.max(can_buy.cast("int")).over(held_from))
+    if stop_loss is not None:
+        before = Window.partitionBy("run_id", "symbol", "_streak").orderBy("session")
+        fell = (F.col("close") > 0) & (F.col("close") < (1 - stop_loss) * F.col("prev_close"))
+        held = held.withColumn("_stop", F.coalesce((F.lag("_held").over(before) == 1) & fell, F.lit(False)).cast("int"))
+        held = held.withColumn("_held", F.col("_held") - F.least("_held", F.max("_stop").over(held_from)))
+    held = held.filter(F.col("_held") == 1)
     return held.select("run_id", "date", "session", "symbol", (F.lit(1.0) / F.col("k")).alias("weight"))
 
 
@@ -161,6 +174,18 @@ def benchmark_returns(panel: DataFrame, calendar: DataFrame, index_code: str = I
     return calendar.select("date", "session").join(rets, "session", "left").select("date", "session", "bench")
 
 
+def weak_index(panel: DataFrame, calendar: DataFrame, sessions: int = 20, index_code: str = INDEX_CODE) -> DataFrame:
+    """Per calendar date: whether the index's latest close is below the mean of its closes over the last ``sessions``.
+
+    Missing closes are skipped; a date without any close to compare is not weak.
+    """
+    days = calendar.select("date", "session").join(panel.filter(F.col("symbol") == F.lit(index_code)).select("session", "close"), "session", "left")
+    ordered = Window.partitionBy(F.lit(1)).orderBy("session")  # one row per trading day
+    latest = F.last("close", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    mean = F.avg("close").over(ordered.rowsBetween(1 - sessions, 0))
+    return days.select("date", "session", F.coalesce(latest < mean, F.lit(False)).alias("weak_index"))
+
+
 def portfolio_returns(
     holdings: DataFrame, trades: DataFrame, panel: DataFrame, calendar: DataFrame, runs: DataFrame,
     bench: DataFrame | None = None,

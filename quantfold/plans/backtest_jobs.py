@@ -32,6 +32,7 @@ from quantfold.operators.portfolio import (
     target_holdings as holdings_of,
     tradability,
     turnover_summary,
+    weak_index,
 )
 from quantfold.operators.scoring import daily_top_k, formula_scores as formula_of, roc_auc
 from quantfold.plans.common import Pipeline, between
@@ -86,10 +87,10 @@ def limit_move_counts(spark: SparkSession, root: str) -> DataFrame:
 class Backtest:
     """One or many runs of the rotation over a pipeline's panel and a score table."""
 
-    def __init__(self, p: Pipeline, runs: DataFrame, scores: DataFrame, restrict_picks: bool):
+    def __init__(self, p: Pipeline, runs: DataFrame, scores: DataFrame, restrict_picks: bool, stop_loss: float | None = None):
         self.p, self.runs = p, runs
         moves = price_moves(p.panel)
-        self.holdings = holdings_of(scores, moves, p.calendar, runs, restrict_picks)
+        self.holdings = holdings_of(scores, moves, p.calendar, runs, restrict_picks, stop_loss)
         self.trades = trades_of(self.holdings, p.calendar)
         self.bench = benchmark_returns(p.panel, p.calendar)
         self.report = portfolio_returns(self.holdings, self.trades, p.panel, p.calendar, runs, self.bench)
@@ -156,6 +157,15 @@ def _print_summary(report: DataFrame, keys=("run_id",)) -> DataFrame:
     return summary
 
 
+def say_side_by_side(summary: DataFrame, columns: str) -> None:
+    """Print one table: a line per indicator, a column for each value of ``columns``."""
+    indicators = ["total_return", "annualized_return", "sharpe", "max_drawdown"]
+    rows = sorted(summary.select(columns, *indicators).collect(), key=lambda r: r[columns])  # one row per column
+    say("%-20s%s", "", "".join(f"{r[columns]:>16}" for r in rows))
+    for name in indicators:
+        say("%-20s%s", name, "".join(f"{'-' if r[name] is None else format(r[name], '.4f'):>16}" for r in rows))
+
+
 def top5_formula_backtest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The top-5 rotation on the formula score over the test segment, recorded as run bt-0001."""
     p = Pipeline(spark, root)
@@ -170,6 +180,28 @@ def top5_formula_backtest(spark: SparkSession, root: str, out: str | None = None
     return report.select(*REPORT_COLUMNS)
 
 
+def risk_controlled_backtest(
+    spark: SparkSession, root: str, out: str | None = None, index_sessions: int = 20, stop_loss: float = 0.05
+) -> DataFrame:
+    """The top-5 rotation with drawdown control, recorded as run bt-risk and printed beside the plain one.
+
+    Nothing is picked on dates when the index closes below its mean of ``index_sessions``,
+    and a holding that loses more than ``stop_loss`` in one session is sold.
+    """
+    p = Pipeline(spark, root)
+    scores = _scores(p).filter(between("date", TEST_START, TEST_END)).checkpoint()
+    weak = weak_index(p.panel, p.calendar, index_sessions).checkpoint()
+    strong = weak.filter(~F.col("weak_index")).select("date")
+    runs = run_table(spark, run_id="bt-risk")
+    bt = Backtest(p, runs, scores.join(F.broadcast(strong), "date", "left_semi"), restrict_picks=True, stop_loss=stop_loss)
+    created = runs.select("run_id", F.localtimestamp().alias("created_at"))
+    report = RunStore(spark, out or job_dir(spark, "runs")).record_report(bt.report, created)
+    plain = Backtest(p, run_table(spark), scores, restrict_picks=True).report
+    both = long_returns(report.select(*REPORT_COLUMNS).unionByName(plain)).filter("series = 'strategy'")
+    say_side_by_side(perf(both, keys=("run_id",)), "run_id")
+    return report.join(F.broadcast(weak), "date").select(*REPORT_COLUMNS[1:], "weak_index")
+
+
 def run_configs(spark: SparkSession, root: str) -> DataFrame:
     """Configured runs, repeated rows counted once."""
     return read_landing(spark, root, "run_configs").dropDuplicates(["run_id"])
@@ -217,8 +249,7 @@ def latest_run_performance(spark: SparkSession, root: str, out: str | None = Non
     """The latest recorded run's strategy and benchmark performance, side by side."""
     report = _record_all_runs(spark, root, out)[0].latest_report()
     summary = perf(long_returns(report), keys=("run_id", "series"))
-    for row in summary.orderBy("series").collect():  # two rows
-        say("latest run %s", row.asDict())
+    say_side_by_side(summary, "series")
     return summary.select("run_id", "series", "n", "total_return", "annualized_return", "sharpe", "max_drawdown")
 
 

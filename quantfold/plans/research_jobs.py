@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from quantfold.operators.models import (
     train_rank_regressor,
 )
 from quantfold.operators.portfolio import REPORT_COLUMNS, run_table
-from quantfold.operators.ranking import approx_percentile_ranks, rank_correlation, rank_dataset
+from quantfold.operators.ranking import approx_percentile_ranks, rank_correlation, rank_dataset, walk_forward_split
 from quantfold.operators.scoring import binned_auc as binned_auc_of, formula_scores, roc_auc
 from quantfold.plans.backtest_jobs import Backtest
 from quantfold.plans.common import Pipeline, between
@@ -30,6 +31,9 @@ from quantfold.sources.runs import RunStore
 TRAIN_START, SPLIT, TEST_END = "2020-01-01", "2024-07-01", "2025-12-31"
 RANK_TRAIN = ("2021-01-01", "2024-06-30")
 RANK_TEST = ("2024-07-01", "2025-12-30")
+WALK_FORWARD = [("2024-07-01", "2024-12-31"), ("2025-01-01", "2025-06-30"), ("2025-07-01", "2025-12-30")]
+#: MLlib has no L1/L2 leaf penalties; a least leaf of this share of the training rows stands in for heavy ones.
+LEAF_SHARE = 0.05
 
 
 def _stocks(df: DataFrame) -> DataFrame:
@@ -133,15 +137,10 @@ def next_day_burst_picks(spark: SparkSession, root: str, out: str | None = None)
     return picks
 
 
-def _regressor_scores(p: Pipeline, max_iter: int = 100, min_node_share: float = 0.05) -> DataFrame:
-    """Fit the rank regressor and score the test segment.
-
-    The configured model carries very heavy L1/L2 leaf penalties, which MLlib
-    lacks; a minimum leaf size of ``min_node_share`` of the training rows
-    stands in for them and keeps leaves from fitting day-to-day noise.
-    """
+def _regressor_scores(p: Pipeline, max_iter: int = 100) -> DataFrame:
+    """Fit the rank regressor and score the test segment."""
     train = _ranked(p, with_label=True).filter(between("date", *RANK_TRAIN)).checkpoint(eager=True)
-    model = train_rank_regressor(train, FACTOR_NAMES, "label", max_iter=max_iter, min_share=min_node_share)
+    model = train_rank_regressor(train, FACTOR_NAMES, "label", max_iter=max_iter, min_share=LEAF_SHARE)
     rows = _ranked(p, with_label=False).filter(between("date", *RANK_TEST))
     return score_rows(model, rows).select("symbol", "date", "score")
 
@@ -155,6 +154,32 @@ def rank_regressor_signals(spark: SparkSession, root: str, out: str | None = Non
     return scores
 
 
+def walk_forward_signals(
+    spark: SparkSession, root: str, out: str | None = None, windows: list[tuple[str, str]] = WALK_FORWARD, max_iter: int = 100
+) -> DataFrame:
+    """Score each window with a rank regressor trained on the three years before it, recorded as bt-walk.
+
+    No model sees a price dated in or after the window that it scores.  Prints each
+    window's mean daily rank correlation with the next session's return.
+    """
+    p = Pipeline(spark, root)
+    labelled, rows = _ranked(p, with_label=True).checkpoint(), _ranked(p, with_label=False).checkpoint()
+    parts = []
+    for start, end in windows:
+        train, _ = walk_forward_split(labelled, p.calendar, start, end)
+        model = train_rank_regressor(train, FACTOR_NAMES, "label", max_iter=max_iter, min_share=LEAF_SHARE)
+        _, window = walk_forward_split(rows, p.calendar, start, end)
+        parts.append(score_rows(model, window).select("symbol", "date", F.lit(start).cast("date").alias("window_start"), "score"))
+    scores = reduce(DataFrame.unionByName, parts).checkpoint()
+    created = run_table(spark, run_id="bt-walk").select("run_id", F.localtimestamp().alias("created_at"))
+    RunStore(spark, out or job_dir(spark, "runs")).record_scores(scores.withColumn("run_id", F.lit("bt-walk")), created)
+    labels = p.labels.select("symbol", "date", "label_next_ret")
+    daily = rank_correlation(scores.join(labels, ["symbol", "date"]), "score", "label_next_ret", ("window_start", "date"))
+    for row in daily.groupBy("window_start").agg(F.avg("ic").alias("ic")).orderBy("window_start").collect():  # one row per window
+        say("mean daily rank correlation from %s: %s", row.window_start, row.ic)
+    return scores
+
+
 def model_signal_backtest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The backtest job: rank-model signals, top-5 rotation, recorded report and performance indicators."""
     p = Pipeline(spark, root)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from quantfold.operators.enrich import ENRICHED_COLUMNS, daily_sentiment, enrich_bars, strategy_scores
 from quantfold.operators.ingest import replay_landings
-from quantfold.operators.panel import PANEL_COLUMNS, build_store, panel_slice
+from quantfold.operators.panel import PANEL_COLUMNS, build_store, panel_slice, select_fields
 from quantfold.plans.common import Pipeline
 from quantfold.plans.ingest_jobs import BarTable
 from quantfold.session import job_dir
 from quantfold.sources.landings import Landings
+from quantfold.sources.quote_files import read_quote_files
 from quantfold.sources.store import StoreTables
 from quantfold.sources.symbol_files import current_export, export_by_symbol, export_schema, read_symbol_files
 
@@ -67,6 +68,17 @@ def landing_to_panel_store(spark: SparkSession, root: str, out: str | None = Non
     return StoreTables(spark, f"{base}/store").publish_full(build_store(exported)).panel.select(*PANEL_COLUMNS)
 
 
+def quote_files_to_store(spark: SparkSession, folder: str, fields: str | list[str] = (), out: str | None = None) -> DataFrame:
+    """Build a panel store from a folder of CSV quote files, keeping only ``fields`` (all if none are named).
+
+    The files may have different columns, and a symbol column or one file per symbol.
+    """
+    rows = select_fields(read_quote_files(spark, folder), fields)
+    kept = rows.columns[2:]
+    store = build_store(rows.checkpoint(), kept)  # the files are parsed once; calendar, ranges and panel each read the rows
+    return StoreTables(spark, out or job_dir(spark, "quote-store"), fields=kept).publish_full(store).panel
+
+
 def warmup_panel_slice(
     spark: SparkSession, root: str, start: str = "2024-07-01", end: str = "2025-12-30", lookback: int = 20,
     lookahead: int = 1,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantfold.operators.enrich import STORE_FIELDS
-from quantfold.operators.panel import PANEL_COLUMNS, Store, repair_store, update_store
+from quantfold.operators.panel import Store, repair_store, update_store
 from quantfold.sources.tables import Version, VersionedTables
 
 CALENDAR_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("session", T.IntegerType())])
@@ -21,23 +21,24 @@ INSTRUMENT_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("start_date", T.DateType()),
     T.StructField("end_date", T.DateType()),
 ])
-PANEL_SCHEMA = T.StructType(
-    [T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType()),
-     T.StructField("session", T.IntegerType())]
-    + [T.StructField(f, T.DoubleType()) for f in STORE_FIELDS]
-    + [T.StructField("month", T.StringType())]
-)
+PANEL_KEYS = ["symbol", "date", "session"]
+
+
+def panel_schema(fields: list[str]) -> T.StructType:
+    keys = [T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType()), T.StructField("session", T.IntegerType())]
+    return T.StructType(keys + [T.StructField(f, T.DoubleType()) for f in fields] + [T.StructField("month", T.StringType())])
 
 
 class StoreTables:
     """A panel store below one folder.
 
-    Each update adds a part to the panel; the update that makes them more than
-    ``max_parts`` also rewrites them as one, so that reads stay quick.
+    The panel holds ``fields`` for each (symbol, session).  Each update adds a part to
+    the panel; the update that makes them more than ``max_parts`` also rewrites them
+    as one, so that reads stay quick.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_parts: int = 64):
-        self.spark, self.path, self.max_parts = spark, path, max_parts
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 64, fields: list[str] = STORE_FIELDS):
+        self.spark, self.path, self.max_parts, self.fields = spark, path, max_parts, list(fields)
         self.tables = VersionedTables(spark, path)
 
     def current(self) -> Version | None:
@@ -50,7 +51,7 @@ class StoreTables:
         return Store(
             self.tables.read("calendar", CALENDAR_SCHEMA, v).select("date", "session"),
             self.tables.read("instruments", INSTRUMENT_SCHEMA, v).select("symbol", "start_date", "end_date"),
-            self.tables.read("panel", PANEL_SCHEMA, v).select(*PANEL_COLUMNS),
+            self.tables.read("panel", panel_schema(self.fields), v).select(*PANEL_KEYS, *self.fields),
         )
 
     def _write_panel(self, rows: DataFrame) -> str:
@@ -70,7 +71,7 @@ class StoreTables:
         tables = {
             "calendar": [self._write_small("calendar", store.calendar.select("date", "session"))],
             "instruments": [self._write_small("instruments", store.instruments.select("symbol", "start_date", "end_date"))],
-            "panel": [self._write_panel(store.panel.select(*PANEL_COLUMNS))],
+            "panel": [self._write_panel(store.panel.select(*PANEL_KEYS, *self.fields))],
             **(extra or {}),
         }
         return self.read(self.tables.publish(tables, meta))
@@ -82,7 +83,7 @@ class StoreTables:
             raise FileNotFoundError(f"no store under {self.path} to update")
         if batch_id is not None and batch_id in prev.meta.get("batches", []):
             return self.read(prev)
-        new_store, added = update_store(self.read(prev), batch)
+        new_store, added = update_store(self.read(prev), batch, self.fields)
         tables = {
             "calendar": [self._write_small("calendar", new_store.calendar)],
             "instruments": [self._write_small("instruments", new_store.instruments)],
