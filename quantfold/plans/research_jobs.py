@@ -13,8 +13,10 @@ from quantfold.operators.metrics import information_ratio as info_ratio
 from quantfold.operators.metrics import long_returns, performance_summary
 from quantfold.operators.models import (
     feature_importance,
+    judge_rounds,
     predict_probability,
     score_rows,
+    staged_scores,
     train_classifier,
     train_rank_regressor,
 )
@@ -28,6 +30,7 @@ from quantfold.session import job_dir
 from quantfold.sources.runs import RunStore
 
 
+HELD_BACK = "2024-04-01"
 TRAIN_START, SPLIT, TEST_END = "2020-01-01", "2024-07-01", "2025-12-31"
 RANK_TRAIN = ("2021-01-01", "2024-06-30")
 RANK_TEST = ("2024-07-01", "2025-12-30")
@@ -113,6 +116,27 @@ def burst_classifier_training(spark: SparkSession, root: str) -> DataFrame:
     return BurstClassifier(Pipeline(spark, root)).test_scores()
 
 
+def burst_round_selection(spark: SparkSession, root: str, out: str | None = None, max_rounds: int = 500) -> DataFrame:
+    """Judge every number of boosting rounds up to ``max_rounds`` on the last quarter before the test period.
+
+    One model is fitted on the dates before that quarter; its first so many trees are the model
+    of so many rounds.  Both parts leave out their last date, whose label reads the next
+    period.  Prints the chosen model's AUC on the test period, which plays no part in the choice.
+    """
+    p = Pipeline(spark, root)
+    rows = _stocks(p.factors_and_labels).filter(F.col("label_max_ret").isNotNull()).fillna(0.0, subset=FACTOR_NAMES)
+    rows = rows.select("date", "label_class", *FACTOR_NAMES).checkpoint()
+    fitting, _ = walk_forward_split(rows.filter(F.col("date") >= TRAIN_START), p.calendar, HELD_BACK, SPLIT, train_months=1200)
+    held_back, test = walk_forward_split(rows.filter(F.col("date") >= HELD_BACK), p.calendar, SPLIT, TEST_END)
+    model = train_classifier(fitting, FACTOR_NAMES, "label_class", max_iter=max_rounds)
+    path = out or job_dir(spark, "burst-rounds")
+    judged = judge_rounds(staged_scores(model, held_back, FACTOR_NAMES, f"{path}/nodes", ["label_class"]), "label_class").checkpoint()
+    if chosen := judged.filter("chosen").first():
+        scored = staged_scores(model, test, FACTOR_NAMES, f"{path}/chosen", ["label_class"], [chosen.rounds])
+        say("%s rounds: AUC %s on held-back dates, %s on the test period", chosen.rounds, chosen.auc, judge_rounds(scored, "label_class").first().auc)
+    return judged
+
+
 def burst_classifier_auc(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out ROC AUC of the burst classifier on labelled test rows."""
     return BurstClassifier(Pipeline(spark, root)).auc()
