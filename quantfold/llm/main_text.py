@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 from quantfold.llm.labelled_pages import labelled_pages
 from quantfold.llm.text import per_block, record
 
+#: A quote opens a value only right after the equals sign; anywhere else it is an ordinary character.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+"""
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)"
+    # A head may lack its end tag; without a body either, it is a block like others.
+    r"|<head\b[^>]*>.*?(?:</head\s*>|(?=<body\b))|<title\b[^>]*>.*?</title\s*>"
+    rf"|<(script|style|noscript|template|svg|textarea|select)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9]*)({ATTRIBUTES})>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
