@@ -4,7 +4,8 @@ Text is cut where no piece can span (before a space mark that follows another
 character).  Within such a segment, adjacent symbol pairs that form a piece wait
 in an agenda ordered by score; the best pair merges first and offers its new
 neighbours.  Segments repeat a lot, so each is encoded once per task and
-remembered.  The sentencepiece library encodes every batch as well, as a check.
+remembered.  The sentencepiece library encodes the new segments of every batch as well,
+as a check.
 """
 
 from __future__ import annotations
@@ -27,11 +28,12 @@ from quantfold.llm.text import blocks, lists, record
 
 SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED = 600_000
+#: Segments kept by a task, of some 250 bytes each.
+REMEMBERED = 700_000
 
 
 class Pieces(dict):
-    """Maps a segment to its piece ids, as 32-bit integers; encodes a segment on first use."""
+    """Maps the segments learnt to their piece ids, as 32-bit integers."""
 
     def __init__(self, path: str):
         import sentencepiece
@@ -50,7 +52,7 @@ class Pieces(dict):
         self.unknown = model.unk_id()
         probe = " a  b ﬁ Å\t１\n "
         self.plain = model.normalize(probe) == SPACE + probe.replace(" ", SPACE)
-        self.older: dict[str, bytes] = {}
+        self.corrected: set[str] = set()
         self.spanning = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
 
     def merged(self, segment: str) -> list[str]:
@@ -76,12 +78,20 @@ class Pieces(dict):
                 heappush(agenda, (scores[pair], leader, left, pair))
         return [s for s in symbol if s is not None]
 
-    def __missing__(self, segment: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.older = dict(self)
+    def learn(self, segments: set[str]) -> None:
+        """Encode segments that are not known yet, and check all of them with the library in one call."""
+        if len(self) > REMEMBERED:
             self.clear()
-        self[segment] = found = self.older.get(segment) or self.fresh(segment)
-        return found
+        new = list(segments.difference(self))
+        # A segment can't join what stands before it, unless pieces may span segments.
+        lead = "" if self.spanning else "x"
+        skipped = len(self.library.encode(lead))
+        texts = [lead + s.replace(SPACE, " ") if lead else s.removeprefix(SPACE).replace(SPACE, " ") for s in new]
+        for segment, expected in zip(new, self.library.encode(texts, num_threads=1), strict=True):
+            self[segment] = found = self.fresh(segment)
+            if found != (known := array("i", expected[skipped:]).tobytes()):
+                self[segment] = known
+                self.corrected.add(segment)
 
     def fresh(self, segment: str) -> bytes:
         out, unknown = [], False
@@ -95,14 +105,14 @@ class Pieces(dict):
             unknown = i is None
         return array("i", out).tobytes()
 
-    def encode(self, text: str) -> bytes:
+    def segments(self, text: str) -> list[str]:
         text = (SPACE + text.replace(" ", SPACE) if text else "") if self.plain else self.library.normalize(text)
-        return b"".join(map(self.__getitem__, [text] if self.spanning else SEGMENT.findall(text)))
+        return [text] if self.spanning else SEGMENT.findall(text)
 
 
 @lru_cache(1)
 def load(path: str) -> Pieces:
-    """The vocabulary at ``path`` with the segments seen so far; a Python worker keeps it from task to task."""
+    """The vocabulary at ``path``; a Python worker keeps it from task to task."""
     return Pieces(path)
 
 
@@ -116,8 +126,8 @@ def encode_pieces(documents: DataFrame, model: str, keep: tuple[str, ...] = ("do
     """Encode and decode every whole text.
 
     Returns the columns in ``keep``, ``ids`` (array of int), ``decoded`` (the text
-    read back from the ids) and ``agrees``, which is false where the library's
-    ids differed; its ids are then returned.  A null text counts as empty: no
+    read back from the ids) and ``agrees``, which is false where the library encodes a
+    segment otherwise; its ids then stand for that segment.  A null text counts as empty: no
     ids and an empty decoded text.  Every input row gives one row, repeated or not.
     """
     spark = documents.sparkSession
@@ -128,13 +138,13 @@ def encode_pieces(documents: DataFrame, model: str, keep: tuple[str, ...] = ("do
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(SparkFiles.get(name))
         for block in blocks(batches):
-            texts = [t or "" for t in block.column("text").to_pylist()]
-            ids = [pieces.encode(t) for t in texts]
-            expected = pieces.library.encode(texts, num_threads=1)
-            known = [array("i", e).tobytes() for e in expected]
-            agrees = [a == b for a, b in zip(ids, known, strict=True)]
-            decoded = pieces.library.decode(expected, num_threads=1)
-            yield record(**{c: block.column(c) for c in keep}, ids=lists(np.frombuffer(b"".join(known), np.int32), [len(e) for e in expected]), decoded=decoded, agrees=agrees)
+            rows = [pieces.segments(t or "") for t in block.column("text").to_pylist()]
+            pieces.learn(set().union(*rows))
+            ids = [np.frombuffer(b"".join(map(pieces.__getitem__, row)), np.int32) for row in rows]
+            agrees = [pieces.corrected.isdisjoint(row) for row in rows] if pieces.corrected else [True] * len(rows)
+            decoded = pieces.library.decode([i.tolist() for i in ids], num_threads=1)
+            yield record(**{c: block.column(c) for c in keep}, ids=lists(np.concatenate(ids), [len(i) for i in ids]), decoded=decoded, agrees=agrees)
+        pieces.clear()  # the worker lives on, and later stages need the memory
 
     return rows.mapInArrow(run, f"{schema}, ids array<int>, decoded string, agrees boolean")
 

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from quantfold.llm.components import connected_components
 from quantfold.llm.decontamination import find_contamination
 from quantfold.llm.kneser_ney import classify_quality, log_table
 from quantfold.llm.labelled_pages import labelled_pages
-from quantfold.llm.main_text import extract_main_text, extract_texts, train_field
+from quantfold.llm.main_text import best_labels, extract_main_text, extract_texts, leaf_blocks, train_field
 from quantfold.llm.near_duplicates import group_near_duplicates
 from quantfold.llm.passages import remove_repeated_passages
 from quantfold.llm.pieces import encode_pieces
@@ -256,3 +257,36 @@ def test_operators_take_empty_tables(documents):
     none, labels = documents.limit(0), documents.sparkSession.createDataFrame([], "doc_id long, quality int, toxic int")
     for out in (group_near_duplicates(none), remove_repeated_passages(none), filter_quality(none, labels), classify_quality(none, labels), encode_pieces(none, f"{TOKENIZERS}/piece_bpe_32k.model"), score_toxicity(none, *train_toxicity(none, labels))):
         assert out.count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>Fish</title><meta name=a>{}<body>{}", "<html><head><title>Fish</title>{}{}",
+    "<div title=it's>{}</div>{}", "<div class=\"a\"\">{}</div>{}", "<div data-x='>' title = \"a > b\">{}</div>{}",
+])
+def test_odd_markup_neither_hides_the_article_nor_stays_in_it(page):
+    """Pages made up for the test: a head without end, and quotes in odd places."""
+    article = "<article><h1 title=it's>Fish</h1><p>They are eaten hot, by the sea, in many towns.</p></article>"
+    assert [x.text for x in leaf_blocks(page.format("", article))] == ["Fish", "They are eaten hot, by the sea, in many towns."]
+
+
+def test_best_labels_equal_a_search_over_all_sequences():
+    rng = np.random.default_rng(2)
+    weights, move = rng.normal(size=4096), rng.normal(size=(2, 2))
+    pages = [[rng.integers(0, 4096, 3).tolist() for _ in range(n)] for n in (1, 2, 5, 7)]
+    for page, found in zip(pages, best_labels(pages, (weights, move)), strict=True):
+        score = lambda labels, page=page: sum(weights[b].sum() for b, y in zip(page, labels) if y) + sum(move[a, b] for a, b in pairwise(labels))
+        assert tuple(found.astype(int)) == max(product((0, 1), repeat=len(page)), key=score)
+
+
+def test_pipeline_stages_take_odd_rows(documents):
+    """Null texts, repeated rows, ids without text and columns with names that the stages use themselves."""
+    from corpus_pipeline import near_duplicates, repeated_passages
+
+    passage = prose(80)
+    rows = [(0, None, 0), (1, "", 0), (2, f"{prose(50)}\n{passage}", 9), (3, f"{prose(50)}\n{passage}", 9), (4, passage, 9), (5, prose(50), 9), (5, prose(50), 9)]
+    docs = documents.sparkSession.createDataFrame(rows, "doc_id long, text string, n_chars int").selectExpr("*", "doc_id as rest", "'x' as cut", "1 as label")
+    for stage in (near_duplicates, repeated_passages):
+        kept = stage(docs.sparkSession, docs, "")
+        assert kept.columns == docs.columns and {2, 3, 5} <= {r.doc_id for r in kept.collect()} and stage(docs.sparkSession, docs.limit(0), "").count() == 0
+    cut = {r.doc_id: r for r in kept.collect()}
+    assert passage in cut[2].text and passage not in cut[3].text and cut[3].n_chars == len(cut[3].text) and 4 not in cut
