@@ -37,11 +37,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has; documents that consist of such passages go."""
-    cut = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("rest"))
-    joined = docs.join(cut, "doc_id", "left").where("rest is null or rest <> ''")
-    text = F.coalesce("rest", "text")
-    length = F.when(F.col("rest").isNotNull(), F.length("rest")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return joined.withColumn("n_chars", length).withColumn("text", text).select(docs.columns)
+    cut = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "text").alias("cut")
+    joined = docs.alias("whole").join(cut, F.expr("whole.doc_id = cut.doc_id"), "left").where("cut.text is null or cut.text <> ''")
+    changed = {
+        "text": F.coalesce("cut.text", "whole.text"),
+        "n_chars": F.when(F.col("cut.text").isNotNull(), F.length("cut.text")).otherwise(F.col("whole.n_chars")).cast(docs.schema["n_chars"].dataType),
+    }
+    return joined.select(*[changed.get(c, F.col(f"whole.`{c}`")).alias(c) for c in docs.columns])
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
