@@ -108,7 +108,8 @@ def history_fetch_bars(history: DataFrame) -> DataFrame:
     """Map every history row to a bar, keeping its fetch (``requested_code``, ``fetched_at``).
 
     ``pre_close`` is the previous row's close within the fetch, ordered by date,
-    when that cell is a finite number, else this row's open.
+    when that cell is a finite number, else this row's open.  A malformed date
+    fails the job.
     """
     n = vendor_number
     # Rows of one date are ordered by their raw cells too (NULLs last), so that
@@ -117,7 +118,7 @@ def history_fetch_bars(history: DataFrame) -> DataFrame:
     fetch = Window.partitionBy("requested_code", "fetched_at").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     prev_close = n(F.lag("close").over(fetch), fill=None)
     return (
-        history.withColumn("trade_date", F.try_to_date("date", "yyyy-MM-dd"))
+        history.withColumn("trade_date", F.to_date("date", "yyyy-MM-dd"))
         .select(
             F.col("requested_code").alias("ts_code"),
             "trade_date",
@@ -160,7 +161,7 @@ def load_requested_history(history: DataFrame, requests: DataFrame) -> DataFrame
 
     Rows outside the bounds are dropped first, so the first row kept has no earlier close.
     """
-    day = F.try_to_date("date", "yyyy-MM-dd")
+    day = F.to_date("date", "yyyy-MM-dd")
     newest = history.join(latest_fetches(history), ["requested_code", "fetched_at"], "left_semi")
     wanted = newest.join(requested_bounds(requests).withColumnRenamed("code", "requested_code"), "requested_code")
     return history_fetch_bars(wanted.filter(day.between(F.col("first"), F.col("last")))).select(*BAR_COLUMNS)

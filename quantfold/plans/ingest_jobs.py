@@ -34,6 +34,11 @@ from quantfold.sources.tables import VersionedTables, publish_table
 
 
 
+def write_bars(tables: VersionedTables, bars: DataFrame) -> str:
+    """Write ``bars`` by month as a part of ``tables``, not yet published; return its path."""
+    return tables.write_part("bars", with_month(bars), partition_by=["month"], sort_by=["ts_code", "trade_date"])
+
+
 class BarTable:
     """The daily bar table: Parquet partitioned by month, published as versions."""
 
@@ -52,7 +57,7 @@ class BarTable:
 
     def publish(self, bars: DataFrame, meta: dict | None = None, append: bool = False) -> DataFrame:
         """Write ``bars`` as a new part; with ``append`` the previous parts stay in the new version."""
-        part = self.tables.write_part("bars", with_month(bars), partition_by=["month"], sort_by=["ts_code", "trade_date"])
+        part = write_bars(self.tables, bars)
         prev = self.tables.current()
         parts = (prev.tables["bars"] if (append and prev) else []) + [part]
         self.tables.publish({"bars": parts}, meta)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantfold.operators.enrich import ENRICHED_COLUMNS, daily_sentiment, enrich_bars, strategy_scores
-from quantfold.operators.ingest import replay_landings
+from quantfold.operators.ingest import bar_schema, replay_landings
 from quantfold.operators.panel import PANEL_COLUMNS, build_store, panel_slice, select_fields
 from quantfold.plans.common import Pipeline
-from quantfold.plans.ingest_jobs import BarTable
+from quantfold.plans.ingest_jobs import write_bars
 from quantfold.session import job_dir
 from quantfold.sources.landings import Landings
 from quantfold.sources.quote_files import read_quote_files
 from quantfold.sources.store import StoreTables
-from quantfold.sources.symbol_files import current_export, export_by_symbol, export_schema, read_symbol_files
+from quantfold.sources.symbol_files import current_export, export_by_symbol, export_schema, read_symbol_files, write_symbol_files
 
 
 def enriched_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -56,16 +56,16 @@ def exported_symbol_files_read(spark: SparkSession, root: str, out: str | None =
 def landing_to_panel_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The export job end to end: landings → bar table → enrichment → per-symbol files → panel store.
 
-    Every output goes to a new version; the store is published last, so a
-    failure at any step leaves the previous store current.
+    Bars, files and store are parts of one version, published when all are written,
+    so a failure at any step leaves all previous outputs current.
     """
-    base = out or job_dir(spark, "export-job")
-    L = Landings(spark, root)
-    bars = BarTable(spark, f"{base}/bars").publish(replay_landings(L.history_bars, L.index_bars, L.spot_snapshots))
+    store, L = StoreTables(spark, out or job_dir(spark, "export-job")), Landings(spark, root)
+    written = write_bars(store.tables, replay_landings(L.history_bars, L.index_bars, L.spot_snapshots))
+    bars = spark.read.schema(bar_schema()).parquet(written)
     enriched = enrich_bars(bars, daily_sentiment(L.news_scores), strategy_scores(L.strategy_alphas))
-    export_by_symbol(spark, enriched, f"{base}/export")
-    exported = read_symbol_files(spark, current_export(spark, f"{base}/export")).checkpoint(eager=True)
-    return StoreTables(spark, f"{base}/store").publish_full(build_store(exported)).panel.select(*PANEL_COLUMNS)
+    files = write_symbol_files(store.tables, enriched)
+    exported = read_symbol_files(spark, files).checkpoint(eager=True)
+    return store.publish_full(build_store(exported), extra={"bars": [written], "export": [files]}).panel.select(*PANEL_COLUMNS)
 
 
 def quote_files_to_store(spark: SparkSession, folder: str, fields: str | list[str] = (), out: str | None = None) -> DataFrame:

@@ -27,18 +27,26 @@ def export_schema(fields: list[str] = STORE_FIELDS) -> T.StructType:
     )
 
 
-def export_by_symbol(spark: SparkSession, df: DataFrame, folder: str, fields: list[str] = STORE_FIELDS) -> str:
-    """Write one headed CSV file set per symbol as a new version of ``folder``; return its path.
+def write_symbol_files(tables: VersionedTables, df: DataFrame, fields: list[str] = STORE_FIELDS) -> str:
+    """Write one headed CSV file set per symbol as a part of ``tables``, not yet published; return its path.
 
     Rows are clustered by symbol before the write so that each symbol's rows
-    land in one task and are sorted by date within it.  The new export becomes
-    current only once every file is written, so a reader never sees a mix.
+    land in one task and are sorted by date within it.
     """
     out = df.select("symbol", F.date_format("date", "yyyy-MM-dd").alias("date"), *fields)
     out = out.repartition("symbol").sortWithinPartitions("symbol", "date")
-    vt = VersionedTables(spark, folder)
-    part = vt.write_part("export", out, partition_by=["symbol"], fmt="csv", options={"header": "true"})
-    vt.publish({"export": [part]})
+    return tables.write_part("export", out, partition_by=["symbol"], fmt="csv", options={"header": "true"})
+
+
+def export_by_symbol(spark: SparkSession, df: DataFrame, folder: str, fields: list[str] = STORE_FIELDS) -> str:
+    """Write one headed CSV file set per symbol as a new version of ``folder``; return its path.
+
+    The new export becomes current only once every file is written, so a reader
+    never sees a mix.
+    """
+    tables = VersionedTables(spark, folder)
+    part = write_symbol_files(tables, df, fields)
+    tables.publish({"export": [part]})
     return part
 
 

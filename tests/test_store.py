@@ -1,7 +1,10 @@
 import datetime as dt
 
+import pytest
+
 from quantfold.operators.enrich import STORE_FIELDS
 from quantfold.operators.panel import build_store
+from quantfold.plans import store_jobs
 from quantfold.sources.store import StoreTables, grow_by_date
 
 SCHEMA = "symbol string, date date, " + ", ".join(f"{f} double" for f in STORE_FIELDS)
@@ -49,3 +52,17 @@ def test_many_updates_are_compacted_without_a_change_of_rows(spark, scratch):
     assert len(few.current().tables["panel"]) == 2 and len(many.current().tables["panel"]) == 4
     assert snapshot(few, few.current()) == snapshot(many, many.current())
     assert few.current().meta == many.current().meta
+
+
+def test_export_job_publishes_all_outputs_or_none(spark, data_dir, scratch, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("disk full")
+
+    root = f"{data_dir}/sf0.001"
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(store_jobs, "build_store", fail)
+        store_jobs.landing_to_panel_store(spark, root, f"{scratch}/job")
+    assert StoreTables(spark, f"{scratch}/job").current() is None
+    panel = store_jobs.landing_to_panel_store(spark, root, f"{scratch}/job")
+    assert set(StoreTables(spark, f"{scratch}/job").current().tables) == {"bars", "export", "calendar", "instruments", "panel"}
+    assert panel.exceptAll(store_jobs.panel_store_build(spark, root).select(panel.columns)).count() == 0
