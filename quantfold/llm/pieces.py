@@ -29,7 +29,7 @@ from quantfold.llm.text import blocks, lists, record
 SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Segments kept by a task, of some 250 bytes each.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 
 
 class Pieces(dict):
