@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantfold.functions import INDEX_CODE, round6
+from quantfold.operators.ranking import totals_below
 
 
 def formula_scores(factors: DataFrame, index_code: str = INDEX_CODE, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -46,37 +47,17 @@ def _auc_counts(df: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def roc_auc(df: DataFrame, score: str, label: str, buckets: int = 64) -> DataFrame:
+def roc_auc(df: DataFrame, score: str, label: str) -> DataFrame:
     """Exact ROC AUC (ties count half) with its positive and negative counts; one row.
 
     AUC = sum over distinct scores of pos(s) * (neg below s + neg(s) / 2) / (P * N).
-    The running count of negatives below each score is a two-level prefix sum:
-    distinct scores are cut into order-preserving buckets at approximate
-    quantiles, bucket totals are accumulated over the (few) buckets, and the
-    remainder inside each bucket in parallel.  No step puts all rows in one task.
-    AUC is NULL when a class is empty.
+    The negatives below each score are summed up in ranges of scores, so no
+    step puts all rows in one task.  AUC is NULL when a class is empty.
     """
-    counts = _auc_counts(df, score, label)
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.agg(F.percentile_approx("s", probs, 10000).alias("cuts"))
-    bucketed = counts.crossJoin(F.broadcast(cuts)).withColumn(
-        "b", F.size(F.filter(F.col("cuts"), lambda x: x < F.col("s")))
-    ).drop("cuts")
-    before = (
-        bucketed.groupBy("b").agg(F.sum("neg").alias("bneg"))
-        .withColumn("neg_before", F.coalesce(
-            F.sum("bneg").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
-        .select("b", "neg_before")
-    )
-    inner = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    wins = (
-        bucketed.join(F.broadcast(before), "b")
-        .withColumn("neg_below", F.col("neg_before") + F.coalesce(F.sum("neg").over(inner), F.lit(0.0)))
-        .agg(
-            F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2)).alias("wins"),
-            F.sum("pos").alias("P"),
-            F.sum("neg").alias("N"),
-        )
+    wins = totals_below(_auc_counts(df, score, label), "s", "neg").agg(
+        F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2)).alias("wins"),
+        F.sum("pos").alias("P"),
+        F.sum("neg").alias("N"),
     )
     return wins.select(
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("wins") / (F.col("P") * F.col("N"))).alias("auc"),

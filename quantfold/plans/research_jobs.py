@@ -21,7 +21,7 @@ from quantfold.operators.models import (
     train_rank_regressor,
 )
 from quantfold.operators.portfolio import REPORT_COLUMNS, run_table
-from quantfold.operators.ranking import approx_percentile_ranks, rank_correlation, rank_dataset, walk_forward_split
+from quantfold.operators.ranking import approx_percentile_ranks, large_group_rank_norm, rank_correlation, rank_dataset, walk_forward_split
 from quantfold.operators.scoring import binned_auc as binned_auc_of, formula_scores, roc_auc
 from quantfold.plans.backtest_jobs import Backtest
 from quantfold.plans.common import Pipeline, between
@@ -71,6 +71,18 @@ def factor_rank_ic(spark: SparkSession, root: str) -> DataFrame:
     return daily
 
 
+def pooled_factor_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Where each factor value of a stock stands among those of all stocks and dates.
+
+    One row for each stock, date and factor that has a value: ``value`` and its centred
+    rank ``pooled_rank``, from about -1.73 (lowest ever) to 1.73.  Ranks within a date hide that
+    a whole market is unusual; these show it.
+    """
+    rows = _stocks(Pipeline(spark, root).factors)
+    values = rows.unpivot(["symbol", "date"], FACTOR_NAMES, "factor", "value").where("value is not null")
+    return large_group_rank_norm(values.withColumn("pooled_rank", F.col("value")), "pooled_rank", by=("factor",))
+
+
 def binned_auc(spark: SparkSession, root: str) -> DataFrame:
     """ROC AUC of the formula score against the burst class from about 1,000 score levels."""
     labelled = Pipeline(spark, root).factors_and_labels.filter(between("date", SPLIT, TEST_END) & F.col("label_max_ret").isNotNull())

@@ -1,20 +1,26 @@
 """The panel store on disk: calendar, instruments and panel published together as versions.
 
 An incremental update only appends panel rows, so its version reuses the
-previous panel parts and adds one; a full build or a repair writes a new
-panel.  Each version also records the id of the update batch that made it,
+previous panel parts and adds one.  Panel parts have a folder for each bucket of
+symbols and month in it: a load for some dates reads these months only, and a repair
+rewrites only the buckets of its symbols.  Each version also records the id of the update batch that made it,
 which makes replays of the same batch (after a restart) no-ops.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections import defaultdict
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quantfold.functions import normalize_symbol
 from quantfold.operators.enrich import STORE_FIELDS
 from quantfold.operators.panel import Store, repair_store, update_store
-from quantfold.sources.tables import Version, VersionedTables
+from quantfold.sources.tables import Version, VersionedTables, written_folder
 
 CALENDAR_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("session", T.IntegerType())])
 INSTRUMENT_SCHEMA = T.StructType([
@@ -22,6 +28,12 @@ INSTRUMENT_SCHEMA = T.StructType([
     T.StructField("end_date", T.DateType()),
 ])
 PANEL_KEYS = ["symbol", "date", "session"]
+#: Stored panels depend on this number: a store must be built anew to change it.
+SYMBOL_BUCKETS = 8
+
+
+def symbol_bucket(symbol: Column) -> Column:
+    return F.pmod(F.xxhash64(symbol), F.lit(SYMBOL_BUCKETS)).cast("int")
 
 
 def panel_schema(fields: list[str]) -> T.StructType:
@@ -48,17 +60,36 @@ class StoreTables:
         v = version or self.tables.current()
         if v is None:
             raise FileNotFoundError(f"no store under {self.path}")
+        panel = self.tables.read("panel", panel_schema(self.fields), v).select(*PANEL_KEYS, *self.fields, "month")
         return Store(
             self.tables.read("calendar", CALENDAR_SCHEMA, v).select("date", "session"),
             self.tables.read("instruments", INSTRUMENT_SCHEMA, v).select("symbol", "start_date", "end_date"),
-            self.tables.read("panel", panel_schema(self.fields), v).select(*PANEL_KEYS, *self.fields),
+            panel.drop("month"),
+            panel,
         )
 
     def _write_panel(self, rows: DataFrame) -> str:
-        # Clustered by symbol and sorted by session inside each month folder:
-        # date-range loads prune folders, per-symbol windows read sorted runs.
-        rows = rows.withColumn("month", F.date_format("date", "yyyy-MM")).repartition("month", "symbol")
-        return self.tables.write_part("panel", rows, partition_by=["month"], sort_by=["symbol", "session"])
+        # A folder gets one file, or several of a good size if it is large; each is sorted by symbol and session.
+        folders = ["bucket", "month"]
+        rows = rows.withColumn("month", F.date_format("date", "yyyy-MM")).withColumn("bucket", symbol_bucket(F.col("symbol")))
+        return self.tables.write_part("panel", rows.hint("rebalance", *map(F.col, folders)), folders, [*folders, "symbol", "session"])
+
+    def _bucket_folders(self, version: Version) -> dict[str, int | None]:
+        """The folders that hold a version's panel, with the bucket of each; None where it isn't split by bucket."""
+        buckets = defaultdict(set)
+        for file in self.tables.read("panel", panel_schema(self.fields), version).inputFiles():
+            if found := re.search("/([^/]+)/bucket=([0-9]+)/", file):
+                buckets[found[1]].add(int(found[2]))
+        folders = {}
+        for part in version.tables["panel"]:
+            name = part.rpartition("/")[2]
+            if name.startswith("bucket="):
+                folders[part] = int(name.removeprefix("bucket="))
+            elif name in buckets:
+                folders |= {f"{part}/bucket={b}": b for b in sorted(buckets[name])}
+            else:
+                folders[part] = None
+        return folders
 
     def _write_panel_steps(self, rows: DataFrame) -> str:
         rows = rows.withColumn("month", F.date_format("date", "yyyy-MM")).repartition("step", "month")
@@ -91,17 +122,23 @@ class StoreTables:
         }
         batches = prev.meta.get("batches", []) + ([batch_id] if batch_id is not None else [])
         version = self.tables.publish(tables, {**prev.meta, "batches": batches})
-        return self.compact() if len(tables["panel"]) > self.max_parts else self.read(version)
+        return self.compact() if len(set(map(written_folder, tables["panel"]))) > self.max_parts else self.read(version)
 
     def apply_repair(self, batch: DataFrame, fields=("open", "close", "high", "low")) -> Store:
-        """Rewrite ``fields`` of the batch's symbols (frozen calendar) and publish a full new version."""
+        """Repair ``fields`` of the batch's symbols (frozen calendar) and publish a new version.
+
+        Only the buckets of these symbols are read whole and written again; the new version lists
+        the other folders as they are.
+        """
         prev = self.tables.current()
-        repaired = repair_store(self.read(prev), batch, fields)
-        tables = {
-            "calendar": prev.tables["calendar"],
-            "instruments": [self._write_small("instruments", repaired.instruments)],
-            "panel": [self._write_panel(repaired.panel)],
-        }
+        touched = {r[0] for r in batch.select(symbol_bucket(normalize_symbol(F.col("symbol")))).distinct().collect()}
+        folders = self._bucket_folders(prev)
+        same = [folder for folder, bucket in folders.items() if bucket is not None and bucket not in touched]
+        open_part = self.read(replace(prev, tables={**prev.tables, "panel": [f for f in folders if f not in same]}))
+        panel = [*same, self._write_panel(repair_store(open_part, batch, fields).panel)]
+        whole = self.read(replace(prev, tables={**prev.tables, "panel": panel})).panel
+        ranges = whole.groupBy("symbol").agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"))
+        tables = {"calendar": prev.tables["calendar"], "instruments": [self._write_small("instruments", ranges)], "panel": panel}
         return self.read(self.tables.publish(tables, prev.meta))
 
     def compact(self) -> Store:
@@ -127,7 +164,6 @@ def grow_by_date(store: StoreTables, rows: DataFrame, date_col: str = "date") ->
     """
     from pyspark.sql import Window
 
-    from quantfold.functions import normalize_symbol
     from quantfold.operators.calendar import instrument_ranges
     from quantfold.operators.panel import incremental_rows
 

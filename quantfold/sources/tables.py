@@ -31,6 +31,14 @@ def _new_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def written_folder(part: str) -> str:
+    """The folder that one write made: ``part`` without its key=value sub-folders."""
+    folder = part.rstrip("/")
+    while "=" in folder.rpartition("/")[2]:
+        folder = folder.rpartition("/")[0]
+    return folder
+
+
 @dataclass
 class Version:
     seq: int
@@ -110,8 +118,9 @@ class VersionedTables:
         # key=value sub-folders of one written table are scanned together below it.
         groups: dict[str, list[str]] = {}
         for p in v.tables[name]:
-            head, _, leaf = p.rstrip("/").rpartition("/")
-            groups.setdefault(head if "=" in leaf else p, []).append(p)
+            groups.setdefault(written_folder(p), []).append(p)
+        if not groups:
+            return self.spark.createDataFrame([], schema)
         scans = []
         for base, paths in groups.items():
             r = reader().option("basePath", base) if paths != [base] else reader()

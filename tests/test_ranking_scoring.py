@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quantfold.operators.ranking import approx_percentile_ranks, cs_rank_norm
+from quantfold.operators.ranking import approx_percentile_ranks, cs_rank_norm, large_group_rank_norm, totals_below
 from quantfold.operators.scoring import binned_auc, daily_top_k, roc_auc
 
 
@@ -67,3 +67,23 @@ def test_top_k_ties_by_symbol(spark):
                                "date date, symbol string, score double")
     got = [(r.rank, r.symbol) for r in daily_top_k(df, 2).orderBy("rank").collect()]
     assert got == [(1, "c"), (2, "a")]
+
+
+def test_ranks_of_large_groups_equal_window_ranks(spark):
+    rng = random.Random(5)
+    odd = [None, float("nan"), -0.0, 0.0, 7.0]
+    rows = [(i, "big" if i % 4 else rng.choice(["small", None]), rng.choice([*odd, float(rng.randrange(40)), rng.random()])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, g string, x double").repartition(5)
+    for by in (("g",), ()):
+        expected = {r.id: r.x for r in cs_rank_norm(df, ["x"], by=by).collect()}
+        got = {r.id: r.x for r in large_group_rank_norm(df, "x", by=by).collect()}
+        assert got == pytest.approx(expected)
+    assert large_group_rank_norm(df.limit(0), "x", by=("g",)).count() == 0
+
+
+def test_totals_below_add_up_over_ranges(spark):
+    df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"), (F.col("id") % 7).alias("n"))
+    got = {r.v: (r.below, r.total) for r in totals_below(df, "v", "n", ("g",)).collect()}
+    for v in (0, 1, 500, 999):
+        group = range(v % 3, 1000, 3)
+        assert got[v] == (sum(i % 7 for i in group if i < v), sum(i % 7 for i in group))

@@ -1,11 +1,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quantfold.operators.enrich import STORE_FIELDS
-from quantfold.operators.panel import build_store
+from quantfold.operators.panel import build_store, panel_slice, repair_store
 from quantfold.plans import store_jobs
-from quantfold.sources.store import StoreTables, grow_by_date
+from quantfold.sources.store import StoreTables, grow_by_date, symbol_bucket
 
 SCHEMA = "symbol string, date date, " + ", ".join(f"{f} double" for f in STORE_FIELDS)
 
@@ -66,3 +67,37 @@ def test_export_job_publishes_all_outputs_or_none(spark, data_dir, scratch, monk
     panel = store_jobs.landing_to_panel_store(spark, root, f"{scratch}/job")
     assert set(StoreTables(spark, f"{scratch}/job").current().tables) == {"bars", "export", "calendar", "instruments", "panel"}
     assert panel.exceptAll(store_jobs.panel_store_build(spark, root).select(panel.columns)).count() == 0
+
+
+def test_repair_rewrites_only_the_buckets_of_its_symbols(spark, scratch):
+    rows = spark.createDataFrame([bar(f"S{i}", d, float(d)) for i in range(30) for d in (1, 2, 3)], SCHEMA)
+    store = StoreTables(spark, f"{scratch}/store")
+    before = store.publish_full(build_store(rows))
+    store.apply_update(spark.createDataFrame([bar("S4", 4, 4.0), bar("S5", 4, 4.0)], SCHEMA))
+    batch = spark.createDataFrame([bar("s3", 2, 20.0), bar("NEW", 1, 5.0)], SCHEMA)
+    expected = repair_store(store.read(), batch)
+    expected = [sorted(map(tuple, t.collect())) for t in (expected.instruments, expected.panel.drop(*STORE_FIELDS))], price_of(expected.panel)
+    old = set(store._bucket_folders(store.current()))
+    for _ in range(2):  # a repeated repair changes nothing
+        repaired = store.apply_repair(batch)
+        assert ([sorted(map(tuple, t.collect())) for t in (repaired.instruments, repaired.panel.drop(*STORE_FIELDS))], price_of(repaired.panel)) == expected
+    folders = store._bucket_folders(store.current())
+    touched = {r[0] for r in spark.createDataFrame([("S3",), ("NEW",)], "s string").select(symbol_bucket(F.col("s"))).collect()}
+    assert {b for f, b in folders.items() if f not in old} == touched
+    assert {b for f, b in folders.items() if f in old}.isdisjoint(touched) and len(folders) > len(touched)
+    assert before.panel.count() == 90
+
+
+def price_of(panel):
+    return {(r.symbol, r.date): (r.close, r.volume) for r in panel.collect()}
+
+
+def test_loads_of_some_dates_read_their_months_only(spark, scratch):
+    days = [dt.date(2025, m, d) for m in range(1, 7) for d in (5, 15, 25)]
+    rows = spark.createDataFrame([("A", d, *[1.0] * len(STORE_FIELDS)) for d in days], SCHEMA)
+    store = StoreTables(spark, f"{scratch}/store").publish_full(build_store(rows))
+    got = panel_slice(store.by_month, store.calendar, "2025-03-15", "2025-03-25", lookback=2, lookahead=0)
+    assert got.columns == [*store.panel.columns, "in_range"]
+    assert sorted(r.date for r in got.collect()) == days[5:9]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "2025-02" in plan[plan.index("PartitionFilters"):].split("PushedFilters")[0]
