@@ -32,11 +32,11 @@ class Store:
     calendar: DataFrame
     instruments: DataFrame
     panel: DataFrame
-    #: The panel, with the ``month`` (yyyy-MM) of each row where it is stored in folders by month.
-    by_month: DataFrame | None = None
+    #: The panel, with the ``year`` of each row where it is stored in folders by year.
+    by_year: DataFrame | None = None
 
     def __post_init__(self):
-        self.by_month = self.panel if self.by_month is None else self.by_month
+        self.by_year = self.panel if self.by_year is None else self.by_year
 
 
 def select_fields(df: DataFrame, include: str | Iterable[str] = (), exclude: str | Iterable[str] = ()) -> DataFrame:
@@ -177,8 +177,8 @@ def panel_slice(
 
     The session bounds are read from the (small) calendar first and applied as
     literal filters on ``session`` and ``date``, so they reach the panel scan
-    as pushed-down predicates.  A panel with a ``month`` column (a store's
-    ``by_month``) is read in the folders of these months only.  ``in_range`` marks
+    as pushed-down predicates.  A panel with a ``year`` column (a store's
+    ``by_year``) is read in the folders of these years only.  ``in_range`` marks
     the rows of the requested dates, to keep after windows are computed.
     """
     s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
@@ -187,7 +187,7 @@ def panel_slice(
         F.max(F.when(F.col("date") <= e, F.col("session"))).alias("b"),
     ).first()
     rows = panel if symbols is None else panel.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-    columns = [c for c in panel.columns if c != "month"]
+    columns = [c for c in panel.columns if c != "year"]
     if bounds.a is None or bounds.b is None:
         return rows.select(*columns).limit(0).withColumn("in_range", F.lit(False))
     lo, hi = bounds.a - lookback, bounds.b + lookahead
@@ -196,8 +196,8 @@ def panel_slice(
     sliced = rows.filter((F.col("session") >= lo) & (F.col("session") <= hi))
     if edge.lo is not None:
         sliced = sliced.filter((F.col("date") >= F.lit(edge.lo)) & (F.col("date") <= F.lit(edge.hi)))
-        if "month" in panel.columns:
-            sliced = sliced.filter(F.col("month").between(f"{edge.lo:%Y-%m}", f"{edge.hi:%Y-%m}"))
+        if "year" in panel.columns:
+            sliced = sliced.filter(F.col("year").between(edge.lo.year, edge.hi.year))
     return sliced.select(*columns, ((F.col("date") >= s) & (F.col("date") <= e)).alias("in_range"))
 
 

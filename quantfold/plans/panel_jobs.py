@@ -17,7 +17,7 @@ LOOKBACK = 20
 def latest_day(p: Pipeline, lookback: int = 0) -> DataFrame:
     """Panel rows of the latest calendar date, and of ``lookback`` sessions before it; see ``panel_slice``."""
     latest = p.calendar.agg(F.max("date")).first()[0]
-    return panel_slice(p.store.by_month, p.calendar, latest, latest, lookback, lookahead=0)
+    return panel_slice(p.store.by_year, p.calendar, latest, latest, lookback, lookahead=0)
 
 
 def factor_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -85,4 +85,4 @@ def warmup_panel_slice(
 ) -> DataFrame:
     """Panel rows of a date range plus ``lookback`` sessions before and ``lookahead`` after it."""
     p = Pipeline(spark, root)
-    return panel_slice(p.store.by_month, p.calendar, start, end, lookback, lookahead)
+    return panel_slice(p.store.by_year, p.calendar, start, end, lookback, lookahead)

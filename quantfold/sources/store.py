@@ -2,7 +2,7 @@
 
 An incremental update only appends panel rows, so its version reuses the
 previous panel parts and adds one.  Panel parts have a folder for each bucket of
-symbols and month in it: a load for some dates reads these months only, and a repair
+symbols and year in it: a load for some dates reads these years only, and a repair
 rewrites only the buckets of its symbols.  Each version also records the id of the update batch that made it,
 which makes replays of the same batch (after a restart) no-ops.
 """
@@ -38,7 +38,7 @@ def symbol_bucket(symbol: Column) -> Column:
 
 def panel_schema(fields: list[str]) -> T.StructType:
     keys = [T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType()), T.StructField("session", T.IntegerType())]
-    return T.StructType(keys + [T.StructField(f, T.DoubleType()) for f in fields] + [T.StructField("month", T.StringType())])
+    return T.StructType(keys + [T.StructField(f, T.DoubleType()) for f in fields] + [T.StructField("year", T.IntegerType())])
 
 
 class StoreTables:
@@ -60,19 +60,20 @@ class StoreTables:
         v = version or self.tables.current()
         if v is None:
             raise FileNotFoundError(f"no store under {self.path}")
-        panel = self.tables.read("panel", panel_schema(self.fields), v).select(*PANEL_KEYS, *self.fields, "month")
+        panel = self.tables.read("panel", panel_schema(self.fields), v).select(*PANEL_KEYS, *self.fields, "year")
         return Store(
             self.tables.read("calendar", CALENDAR_SCHEMA, v).select("date", "session"),
             self.tables.read("instruments", INSTRUMENT_SCHEMA, v).select("symbol", "start_date", "end_date"),
-            panel.drop("month"),
+            panel.drop("year"),
             panel,
         )
 
     def _write_panel(self, rows: DataFrame) -> str:
-        # A folder gets one file, or several of a good size if it is large; each is sorted by symbol and session.
-        folders = ["bucket", "month"]
-        rows = rows.withColumn("month", F.date_format("date", "yyyy-MM")).withColumn("bucket", symbol_bucket(F.col("symbol")))
-        return self.tables.write_part("panel", rows.hint("rebalance", *map(F.col, folders)), folders, [*folders, "symbol", "session"])
+        # A folder gets one file, or several of a good size if it is large.  Sorted by
+        # session, so that a load for some dates skips most of a large file.
+        folders = ["bucket", "year"]
+        rows = rows.withColumn("year", F.year("date")).withColumn("bucket", symbol_bucket(F.col("symbol")))
+        return self.tables.write_part("panel", rows.hint("rebalance", *map(F.col, folders)), folders, [*folders, "session", "symbol"])
 
     def _bucket_folders(self, version: Version) -> dict[str, int | None]:
         """The folders that hold a version's panel, with the bucket of each; None where it isn't split by bucket."""
@@ -92,8 +93,8 @@ class StoreTables:
         return folders
 
     def _write_panel_steps(self, rows: DataFrame) -> str:
-        rows = rows.withColumn("month", F.date_format("date", "yyyy-MM")).repartition("step", "month")
-        return self.tables.write_part("panel", rows, partition_by=["step", "month"], sort_by=["symbol", "session"])
+        rows = rows.withColumn("year", F.year("date")).repartition("step", "year")
+        return self.tables.write_part("panel", rows, partition_by=["step", "year"], sort_by=["step", "year", "session", "symbol"])
 
     def _write_small(self, name: str, df: DataFrame) -> str:
         return self.tables.write_part(name, df.repartition(1))

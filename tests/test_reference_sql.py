@@ -19,6 +19,8 @@ CASES = [
     (store_jobs.panel_store_build, ref.PANEL_STORE_BUILD),
     (panel_jobs.factor_matrix, ref.FACTOR_MATRIX),
     (panel_jobs.lower_shadow_top10, ref.LOWER_SHADOW_TOP10),
+    (panel_jobs.latest_cross_section, ref.LATEST_CROSS_SECTION),
+    (store_jobs.warmup_panel_slice, ref.WARMUP_PANEL_SLICE),
     (backtest_jobs.formula_score_auc, ref.FORMULA_SCORE_AUC),
     (backtest_jobs.tradability_mask, ref.TRADABILITY_MASK),
     (backtest_jobs.date_segments, ref.DATE_SEGMENTS),

@@ -92,12 +92,13 @@ def price_of(panel):
     return {(r.symbol, r.date): (r.close, r.volume) for r in panel.collect()}
 
 
-def test_loads_of_some_dates_read_their_months_only(spark, scratch):
-    days = [dt.date(2025, m, d) for m in range(1, 7) for d in (5, 15, 25)]
+def test_loads_of_some_dates_read_their_years_only(spark, scratch):
+    days = [dt.date(y, m, 5) for y in range(2020, 2026) for m in (2, 6, 10)]
     rows = spark.createDataFrame([("A", d, *[1.0] * len(STORE_FIELDS)) for d in days], SCHEMA)
     store = StoreTables(spark, f"{scratch}/store").publish_full(build_store(rows))
-    got = panel_slice(store.by_month, store.calendar, "2025-03-15", "2025-03-25", lookback=2, lookahead=0)
+    got = panel_slice(store.by_year, store.calendar, "2022-06-05", "2022-10-05", lookback=2, lookahead=0)
     assert got.columns == [*store.panel.columns, "in_range"]
     assert sorted(r.date for r in got.collect()) == days[5:9]
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "2025-02" in plan[plan.index("PartitionFilters"):].split("PushedFilters")[0]
+    filters = plan[plan.index("PartitionFilters"):].split("PushedFilters")[0]
+    assert ">= 2021" in filters and "<= 2022" in filters
