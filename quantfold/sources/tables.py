@@ -57,7 +57,6 @@ class VersionedTables:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self.log_path = f"{self.path}/_versions"
-        self._known: Version | None = None  # the version this object last published
 
     def versions(self) -> list[Version]:
         try:
@@ -69,8 +68,6 @@ class VersionedTables:
         return [Version(r.seq, r.version, json.loads(r.tables), json.loads(r.meta or "{}")) for r in rows]
 
     def current(self) -> Version | None:
-        if self._known is not None:
-            return self._known
         vs = self.versions()
         return vs[-1] if vs else None
 
@@ -102,7 +99,6 @@ class VersionedTables:
             .write.mode("append")
             .parquet(self.log_path)
         )
-        self._known = out[-1]
         return out
 
     def read(self, name: str, schema: T.StructType | None = None, version: Version | None = None,
