@@ -38,8 +38,8 @@ def base_rules(block: Block) -> dict[str, np.ndarray]:
     feeds = np.flatnonzero(raw == 10)
     first = np.unique(np.concatenate((at[:-1], feeds + 1)))
     first = first[first < len(raw)]
-    breaks = np.unique(np.concatenate((at[1:], feeds)))
-    last = breaks[np.searchsorted(breaks, first)]
+    # A line stops at its feed, which may be its first byte, or where its text ends.
+    last = np.minimum(np.append(feeds, len(raw))[np.searchsorted(feeds, first)], at[np.searchsorted(at, first, "right")])
     worded = np.searchsorted(block.first, last) > np.searchsorted(block.first, first)
     first, last = first[worded], last[worded]
     line_doc = np.searchsorted(at, first, "right") - 1

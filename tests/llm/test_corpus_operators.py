@@ -7,6 +7,7 @@ import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,8 @@ from quantfold.llm.main_text import best_labels, extract_main_text, extract_text
 from quantfold.llm.near_duplicates import group_near_duplicates
 from quantfold.llm.passages import remove_repeated_passages
 from quantfold.llm.pieces import encode_pieces
-from quantfold.llm.quality_rules import filter_quality
+from quantfold.llm.quality_rules import base_rules, filter_quality
+from quantfold.llm.text import Block
 from quantfold.llm.token_files import Frequencies, decode_block, encode_block, read_token_files, write_token_files
 from quantfold.llm.toxicity import score_toxicity, train_toxicity
 
@@ -204,6 +206,11 @@ def test_rule_counts(spark):
     assert [counts(got[i]) for i in (1, 2, 3, 4)] == [(7, 8, 1, 2, 0, True), (16, 16, 0, 0, 16, True), (0, 0, 0, 0, 0, True), (2, 3, 1, 0, 0, True)]
 
 
+def test_first_lines_count_in_every_text_of_a_block():
+    texts = ["x y\nx y", "x y\nz\nx y", "", None, "\nx\n\nx\n", "x\n x\nx\n", "\n", "x"]
+    assert base_rules(Block(pa.array(texts)))["n_dup_lines"].tolist() == [1, 1, 0, 0, 1, 1, 0, 0]
+
+
 def test_smoothed_probabilities_sum_to_one():
     gram = np.unique(np.random.default_rng(2).integers(0, 64**4, 5000))
     table = log_table(gram, np.random.default_rng(3).integers(1, 9, len(gram)))
