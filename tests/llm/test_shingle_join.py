@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quantfold.llm import shingle_join
@@ -52,6 +53,16 @@ def test_components_equal_all_pairs(spark, monkeypatch, frequent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_force(texts)
 
 
+@pytest.mark.parametrize("frequent", [1, 0])
+def test_short_texts_meet_those_with_one_word_more(frequent):
+    """Six shingles of seven are similar enough, though the smaller set has none that the other lacks."""
+    texts = [" ".join(WORDS[: n + more]) for n in range(9, 14) for more in (0, 1)]
+    keys, sizes = shingle_join.shingle_sets(pa.array(texts))
+    found, counts, _ = shingle_join.prefix_keys(keys, sizes, np.zeros(1 << shingle_join.TABLE_BITS, np.uint8), frequent)
+    found = np.split(found, np.cumsum(counts)[:-1])
+    assert all(np.isin(found[i], found[i + 1]).any() for i in range(0, len(texts), 2))
+
+
 def test_odd_rows(spark):
     long = " ".join(random.Random(1).choices(WORDS, k=20_000))
     texts = {0: None, 1: "", 2: " \n\t", 3: "One", 4: "one", 5: "one two", 6: long, 7: long + " more", 8: "a b c d", 9: "A B\tC\nD"}
