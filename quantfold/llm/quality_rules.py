@@ -14,14 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantfold.llm.shingle_join import by_id
 from quantfold.llm.text import Block, byte_grams, per_block, record, sets_of, sums, within
 
 GRAM, BITS = 4, 18
 SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 REPEAT_WORDS = 8
 LOST_TRUSTED = 0.002
-#: The trusted multinomial is counted on at most so many labelled documents.
-TRAINING_ROWS = 40_000
 
 
 def base_rules(block: Block) -> dict[str, np.ndarray]:
@@ -61,8 +60,7 @@ def base_rules(block: Block) -> dict[str, np.ndarray]:
 def gram_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of each n-gram bucket's share in the trusted documents to its share in all of them.
 
-    ``trusted`` holds at most ``TRAINING_ROWS`` doc_ids, which are sent to every task, so that no
-    text is shuffled.  Each task adds up its own counts before the shuffle.
+    ``trusted`` holds doc_ids.  Each block of texts adds up its own counts before the shuffle.
     """
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -72,7 +70,8 @@ def gram_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
         return record(bucket=used, n=n)
 
     counted = []
-    for rows in (documents.select("text"), documents.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left_semi").select("text")):
+    good = by_id(documents.select(F.col("doc_id").cast("long").alias("id"), "text"), trusted.withColumnRenamed("doc_id", "id"), "left_semi")
+    for rows in (documents.select("text"), good.select("text")):
         counts = np.ones(1 << BITS)
         found = per_block(rows, count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
         counts[found["bucket"]] += found["n"]
@@ -95,18 +94,16 @@ def score_quality(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
     return per_block(documents.select(F.col("doc_id").cast("long"), "text"), score, f"doc_id long, {columns}")
 
 
-def filter_quality(documents: DataFrame, labels: DataFrame, lost: float = LOST_TRUSTED, rows: int = TRAINING_ROWS) -> DataFrame:
+def filter_quality(documents: DataFrame, labels: DataFrame, lost: float = LOST_TRUSTED) -> DataFrame:
     """Judge every document by the base rules and the log ratio.
 
     ``labels`` has doc_id and quality (1: good).  ``lost`` is the share of good
-    documents left out when their spread is measured.  Their n-grams are counted on at most
-    ``rows`` of them, chosen by a hash of their id.  A text that is
+    documents left out when their spread is measured.  A text that is
     null or has no words fails the base rules; without any good document the log
     ratio rejects nothing.  Every input row gives one row.
     """
     trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
-    sample = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    scored = score_quality(documents, gram_ratios(documents, sample)).checkpoint()
+    scored = score_quality(documents, gram_ratios(documents, trusted)).checkpoint()
     good = scored.join(trusted, "doc_id", "left_semi").where("n_words >= 20")
     found = good.agg(F.percentile_approx("log_ratio", F.array(F.lit(lost), F.lit(0.5)), F.lit(100_000)).alias("levels")).first().levels
     # The good documents' own n-grams raised their scores, so others get as much room again below them.

@@ -11,10 +11,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quantfold.llm import kneser_ney
 from quantfold.llm.attention_lm import score_documents
 from quantfold.llm.components import connected_components
 from quantfold.llm.decontamination import find_contamination
-from quantfold.llm.kneser_ney import classify_quality, log_table
+from quantfold.llm.kneser_ney import classify_quality, log_table, perplexities
 from quantfold.llm.labelled_pages import labelled_pages
 from quantfold.llm.main_text import best_labels, extract_main_text, extract_texts, leaf_blocks, train_field
 from quantfold.llm.near_duplicates import group_near_duplicates
@@ -206,6 +207,16 @@ def test_rule_counts(spark):
     assert [counts(got[i]) for i in (1, 2, 3, 4)] == [(7, 8, 1, 2, 0, True), (16, 16, 0, 0, 16, True), (0, 0, 0, 0, 0, True), (2, 3, 1, 0, 0, True)]
 
 
+def test_quality_models_count_every_trusted_text(spark, monkeypatch):
+    """More trusted texts than any fixed number that would do for a sample; short ones, made up for the test."""
+    n, seen = 60_000, []
+    docs = spark.range(n).selectExpr("id as doc_id", "concat('z', id % 10) as text", "'en' as lang")
+    monkeypatch.setattr(kneser_ney, "perplexities", lambda rows, model: seen.append(model) or perplexities(rows, model))
+    classify_quality(docs, docs.selectExpr("doc_id", "1 as quality"))
+    unseen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("level")), F.lit(5)) == 0).count()
+    assert np.frombuffer(seen[0][1], np.int64).sum() == 2 * (n - unseen)
+
+
 def test_first_lines_count_in_every_text_of_a_block():
     texts = ["x y\nx y", "x y\nz\nx y", "", None, "\nx\n\nx\n", "x\n x\nx\n", "\n", "x"]
     assert base_rules(Block(pa.array(texts)))["n_dup_lines"].tolist() == [1, 1, 0, 0, 1, 1, 0, 0]
