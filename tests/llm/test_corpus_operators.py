@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quantfold.llm import kneser_ney
-from quantfold.llm.attention_lm import score_documents
+from quantfold.llm.attention_lm import CLASSES, load, score_documents, train_attention
 from quantfold.llm.components import connected_components
 from quantfold.llm.decontamination import find_contamination
 from quantfold.llm.kneser_ney import classify_quality, log_table, perplexities
@@ -20,7 +20,7 @@ from quantfold.llm.labelled_pages import labelled_pages
 from quantfold.llm.main_text import best_labels, extract_main_text, extract_texts, leaf_blocks, train_field
 from quantfold.llm.near_duplicates import group_near_duplicates
 from quantfold.llm.passages import remove_repeated_passages
-from quantfold.llm.pieces import encode_pieces
+from quantfold.llm.pieces import encode_pieces, share_file
 from quantfold.llm.quality_rules import base_rules, filter_quality
 from quantfold.llm.text import Block
 from quantfold.llm.token_files import Frequencies, decode_block, encode_block, read_token_files, write_token_files
@@ -237,7 +237,7 @@ def test_toxicity_on_held_out_texts(labelled):
 
 def test_language_model_counts_and_scores(labelled):
     held = F.col("doc_id") % 5 == 1
-    rows = score_documents(labelled.select("doc_id", "text"), held, f"{TOKENIZERS}/byte_bpe_50k.tiktoken", rows=100, frequent=50).collect()
+    rows = score_documents(labelled.select("doc_id", "text"), held, f"{TOKENIZERS}/byte_bpe_50k.tiktoken", frequent=50).collect()
     counts, texts = {}, {r.doc_id: [*(r.text or "").split(), None] for r in labelled.collect()}
     for i, words in texts.items():
         for word in words if i % 5 != 1 else ():
@@ -253,12 +253,23 @@ def test_language_model_counts_and_scores(labelled):
 def test_every_counted_word_raises_the_score_alike(labelled):
     """Words found by the join count as much as those looked up where the documents lie."""
     few, all_words = (
-        {r.doc_id: r.score for r in score_documents(labelled.select("doc_id", "text"), F.col("doc_id") % 5 == 1, f"{TOKENIZERS}/byte_bpe_50k.tiktoken", rows=100, frequent=n).collect()}
+        {r.doc_id: r.score for r in score_documents(labelled.select("doc_id", "text"), F.col("doc_id") % 5 == 1, f"{TOKENIZERS}/byte_bpe_50k.tiktoken", frequent=n).collect()}
         for n in (5, 100_000)
     )
     assert len(few) == 602 and few == pytest.approx(all_words, rel=1e-4)
 
 
+def test_language_model_learns_from_every_text(spark):
+    path, n = f"{TOKENIZERS}/byte_bpe_50k.tiktoken", 3500
+    texts = spark.range(n).selectExpr("if(id % 7 = 0, 'the', 'of') as text")
+    subwords = load(path)
+    model = train_attention(texts, subwords, share_file(spark, path))
+    shares = [np.exp(model["usual"][model["classes"][subwords.coder.encode_ordinary(word)[0]]]) for word in (" the", " of")]
+    assert shares == pytest.approx([(n / 7 + 0.5) / (2 * n + CLASSES / 2), (n * 6 / 7 + 0.5) / (2 * n + CLASSES / 2)], rel=1e-4)
+    empty = train_attention(texts.limit(0), subwords, share_file(spark, path))
+    assert all(np.isfinite(v).all() for v in empty.values())
+
+
 def test_main_text_of_unseen_pages(spark):
     field, right, seen = train_field(labelled_pages(300)), 0, labelled_pages(60, seed=77)
     for page in seen:
