@@ -72,6 +72,16 @@ def test_components_do_not_depend_on_the_method(spark):
     assert connected_components(frame.limit(0)).count() == 0
 
 
+def test_long_chains_keep_size_estimates_short(spark, capsys):
+    """Estimates that multiply from step to step grow to millions of digits in Spark's driver."""
+    chain = spark.range(500).selectExpr("id as a", "id + 1 as b")
+    found = connected_components(chain, one_task=0)
+    found.explain("cost")
+    sizes = re.findall(r"sizeInBytes=([^,)]+)", capsys.readouterr().out)
+    assert sizes and not [size for size in sizes if "E+" in size]
+    assert found.where("component = 0").count() == 501
+
+
 def test_near_duplicates_equal_brute_force(documents, texts):
     sets = []
     for text in texts:
