@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quantfold.llm import kneser_ney
-from quantfold.llm.attention_lm import CLASSES, load, score_documents, train_attention
+from quantfold.llm.attention_lm import CLASSES, frequent_words, load, score_documents, train_attention
 from quantfold.llm.components import connected_components
 from quantfold.llm.decontamination import find_contamination
 from quantfold.llm.kneser_ney import classify_quality, log_table, perplexities
@@ -269,6 +269,14 @@ def test_every_counted_word_raises_the_score_alike(labelled):
     assert len(few) == 602 and few == pytest.approx(all_words, rel=1e-4)
 
 
+def test_frequent_words_are_picked_without_sorting_all(spark):
+    """Words that occur equally often are taken together or not at all, so no task or driver holds rows to choose among."""
+    counts = spark.createDataFrame([(-5, 9), (3, 7), (-1, 2), (4, 2), (8, 1)], "word long, n long")
+    picked = lambda most: dict(zip(*(a.tolist() for a in frequent_words(counts, most)), strict=True))
+    assert picked(2) == picked(3) == {3: 7, 2**64 - 5: 9}
+    assert list(picked(4)) == [3, 4, 2**64 - 5, 2**64 - 1] and len(picked(5)) == 5 and not picked(0)
+
+
 def test_language_model_learns_from_every_text(spark):
     path, n = f"{TOKENIZERS}/byte_bpe_50k.tiktoken", 3500
     texts = spark.range(n).selectExpr("if(id % 7 = 0, 'the', 'of') as text")
