@@ -1,4 +1,6 @@
 import datetime as dt
+import glob
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +8,8 @@ from pyspark.sql import functions as F
 from quantfold.operators.enrich import STORE_FIELDS
 from quantfold.operators.panel import build_store, panel_slice, repair_store
 from quantfold.plans import store_jobs
+from quantfold.plans.common import Pipeline
+from quantfold.session import shared_dir
 from quantfold.sources.store import StoreTables, grow_by_date, symbol_bucket
 
 SCHEMA = "symbol string, date date, " + ", ".join(f"{f} double" for f in STORE_FIELDS)
@@ -102,3 +106,13 @@ def test_loads_of_some_dates_read_their_years_only(spark, scratch):
     plan = got._jdf.queryExecution().executedPlan().toString()
     filters = plan[plan.index("PartitionFilters"):].split("PushedFilters")[0]
     assert ">= 2021" in filters and "<= 2022" in filters
+
+
+def test_published_bars_are_written_once(spark, data_dir, scratch):
+    """A checkpoint of the bars beside the published ones would double what a first job writes."""
+    shutil.copytree(f"{data_dir}/sf0.001", f"{scratch}/tables")
+    kept = lambda: set(glob.glob(spark.sparkContext.getCheckpointDir().removeprefix("file:") + "/rdd-*"))
+    shared_dir(spark)
+    before = kept()
+    assert Pipeline(spark, f"{scratch}/tables").panel.count() > 0
+    assert kept() == before
