@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from quantfold.operators import panel
 from quantfold.operators.factors import FACTOR_NAMES, LABEL_NAMES, feature_matrix
 from quantfold.operators.panel import Store, build_store, update_store
 from quantfold.functions import ref
@@ -26,6 +27,18 @@ def test_alignment_keeps_gaps_and_drops_dates_after_range(spark):
     assert prev[("A", 3)] is None and prev[("A", 2)] == 10.0
 
 
+def test_few_and_many_repeated_keys_give_the_same_panel(spark, monkeypatch):
+    rows = [bar("A", 1, 10.0), bar("a ", 1, 9.0), bar("A", 4, 12.1), bar("B", 2, None), bar("B", 2, 5.0), bar(None, 1, 3.0), bar(None, 3, 3.0)]
+    rows = spark.createDataFrame(rows, SCHEMA)
+    found = []
+    for most in (panel.MOST_REPEATED, 0):
+        monkeypatch.setattr(panel, "MOST_REPEATED", most)
+        found.append(sorted(((r.symbol or "", r.date.day, r.session, r.close) for r in build_store(rows).panel.collect()), key=lambda r: r[:2]))
+    near = pytest.approx(12.1, abs=1e-6)
+    nameless = [("", 1, 0, None), ("", 2, 1, None), ("", 3, 2, None)]  # rows without a symbol keep their sessions, not their values
+    assert found[0] == found[1] == [*nameless, ("A", 1, 0, 9.0), ("A", 2, 1, None), ("A", 3, 2, None), ("A", 4, 3, near), ("B", 2, 1, None)]
+
+
 def test_factor_hand_cases(spark):
     rows = [bar("A", 1, close=10.0, open_=10.0, high=10.0, low=10.0, turnover=0.0),
             bar("A", 2, close=10.5, open_=10.2, high=11.0, low=9.5, turnover=0.0)]

@@ -92,6 +92,14 @@ def test_repair_rewrites_only_the_buckets_of_its_symbols(spark, scratch):
     assert before.panel.count() == 90
 
 
+def test_repair_moves_only_the_rows_of_its_symbols(spark, scratch):
+    store = StoreTables(spark, f"{scratch}/store")
+    store.publish_full(build_store(spark.createDataFrame([bar(f"S{i}", d, float(d)) for i in range(30) for d in (1, 2)], SCHEMA)))
+    store.apply_repair(spark.createDataFrame([bar("S3", 2, 20.0)], SCHEMA))
+    rebuilt = spark.read.parquet(store.current().tables["panel"][-1])
+    assert {r.symbol for r in rebuilt.select("symbol").collect()} == {"S3"} and store.read().panel.count() == 60
+
+
 def price_of(panel):
     return {(r.symbol, r.date): (r.close, r.volume) for r in panel.collect()}
 
