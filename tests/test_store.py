@@ -100,6 +100,13 @@ def test_repair_moves_only_the_rows_of_its_symbols(spark, scratch):
     assert {r.symbol for r in rebuilt.select("symbol").collect()} == {"S3"} and store.read().panel.count() == 60
 
 
+def test_jobs_that_read_only_bars_build_no_panel(spark, data_dir, scratch):
+    shutil.copytree(f"{data_dir}/sf0.001", f"{scratch}/tables")
+    job = Pipeline(spark, f"{scratch}/tables")
+    assert job.enriched.count() > 0 and set(job._tables.current().tables) == {"enriched"}
+    assert job.panel.count() > 0 and {"enriched", "panel"} < set(job._tables.current().tables)
+
+
 def price_of(panel):
     return {(r.symbol, r.date): (r.close, r.volume) for r in panel.collect()}
 
