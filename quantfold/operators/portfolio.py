@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quantfold.functions import INDEX_CODE, safe_ratio
 from quantfold.operators.scoring import daily_top_k
+from quantfold.session import shared_dir
 
 DEFAULT_RUN = {
     "run_id": "bt-0001", "k": 5, "delay": 1, "limit_move": 0.095, "fill_price": "close",
@@ -102,6 +103,10 @@ def target_holdings(
         .select("run_id", "symbol", (F.col("session") + F.col("delay")).alias("session"), "k", "limit_move", "fill_price")
         .join(cal, "session")
     )
+    # Only the candidates' own price moves are needed: at most k a session, so their keys are sent to the rows.
+    shared_dir(scores.sparkSession)
+    cands = cands.checkpoint()
+    moves = moves.join(F.broadcast(cands.select("symbol", "session").distinct()), ["symbol", "session"], "left_semi")
     streak = Window.partitionBy("run_id", "symbol").orderBy("session")
     marked = cands.withColumn("_streak", F.col("session") - F.row_number().over(streak))
     with_mask = marked.join(moves, ["symbol", "date", "session"], "left")
@@ -196,7 +201,8 @@ def portfolio_returns(
     session; an empty book earns 0.  cost = turnover * cost_rate; account =
     capital * running product of (1 + ret - cost).
     """
-    rets = symbol_returns(panel)
+    held = holdings.select("symbol", (F.col("session") + 1).alias("session")).distinct()  # at most k a session and run
+    rets = symbol_returns(panel).join(F.broadcast(held), ["symbol", "session"], "left_semi")
     gains = (
         holdings.select("run_id", (F.col("session") + 1).alias("session"), "symbol", "weight")
         .join(rets, ["symbol", "session"], "left")

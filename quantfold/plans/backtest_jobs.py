@@ -90,7 +90,7 @@ class Backtest:
     def __init__(self, p: Pipeline, runs: DataFrame, scores: DataFrame, restrict_picks: bool, stop_loss: float | None = None):
         self.p, self.runs = p, runs
         moves = price_moves(p.panel)
-        self.holdings = holdings_of(scores, moves, p.calendar, runs, restrict_picks, stop_loss)
+        self.holdings = holdings_of(scores, moves, p.calendar, runs, restrict_picks, stop_loss).checkpoint()
         self.trades = trades_of(self.holdings, p.calendar)
         self.bench = benchmark_returns(p.panel, p.calendar)
         self.report = portfolio_returns(self.holdings, self.trades, p.panel, p.calendar, runs, self.bench)

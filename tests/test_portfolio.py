@@ -111,3 +111,13 @@ def test_backtest_without_a_trigger_equals_the_plain_one(spark, data_dir):
     assert [tuple(r) for r in calm.select(*columns).collect()] == [tuple(pytest.approx(v, abs=1e-6) if isinstance(v, float) else v for v in r) for r in plain]
     risky = risk_controlled_backtest(spark, root).collect()
     assert len(risky) == len(plain) and any(r.weak_index for r in risky)
+
+
+def test_only_candidates_meet_their_price_moves(spark):
+    """Joining every row of the market for a handful of picks a day would move the whole panel."""
+    rows = [(s, d, i, 10.0, 10.0) for i, d in enumerate(days(4)) for s in "ABCDEFGH"]
+    panel = spark.createDataFrame(rows, "symbol string, date date, session int, close double, open double")
+    scores = panel.select("symbol", "date", F.ascii("symbol").cast("double").alias("score"))
+    book = target_holdings(scores, price_moves(panel), panel.select("date", "session").distinct(), run_table(spark, k=2), restrict_picks=False)
+    assert sorted((r.session, r.symbol) for r in book.collect()) == [(i, s) for i in (1, 2, 3) for s in "GH"]
+    assert "LeftSemi" in book._jdf.queryExecution().optimizedPlan().toString()
