@@ -15,7 +15,6 @@ checkpoint the position in the words (64-bit); the lane states per checkpoint
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -23,33 +22,53 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantfold.llm.pieces import share_file
-from quantfold.llm.text import blocks, record
+from quantfold.llm.text import Block, blocks, record
 from quantfold.session import job_dir
 
-LANES = 512
-CHECKPOINT_STEPS = 128
+LANES = 1024
+CHECKPOINT_STEPS = 64
 SCALE_BITS = 20
 LOWEST = np.uint64(1 << 31)
 HEADER = struct.Struct("<4s6I")
 BLOCK_IDS = 1 << 18
 
-CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85᠎​﻿]")
+#: White space other than spaces and newlines, and characters that some tables count as such.
+OTHER_SPACE = "[\\t\\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]"
 REMEMBERED = 800_000
+#: New stretches that the tokenizer gets as one text.
+JOINED = 1000
 
 
-class ByteTokens(dict):
-    """Maps a stretch of text to its ids (little-endian 32-bit); a tokenizer finds those not seen before.
+def stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Stretches of the texts that encode alone as they do in the text, and the number of stretches before each text and at the end.
 
     Byte-level pre-tokenization always breaks before a space or newline that
-    follows another character, so stretches cut there encode alone as they do in
-    the text.  Texts with any other white space are encoded whole.
+    follows another character, and before a comma or full stop that follows a
+    letter.  Texts with any other white space are one stretch.
     """
+    block = Block(texts)
+    raw, at = block.bytes, block.offsets
+    space, accent = (raw == 32) | (raw == 10), np.zeros(len(raw), bool)
+    accent[1:] = (raw[:-1] == 0xC3) & (raw[1:] != 0x97) & (raw[1:] != 0xB7)
+    letter = ((raw | 32) >= 97) & ((raw | 32) <= 122) | accent
+    starts = np.zeros(len(raw) + 1, bool)
+    starts[1:-1] = (space[1:] & ~space[:-1]) | (((raw[1:] == 44) | (raw[1:] == 46)) & letter[:-1])
+    for i in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, OTHER_SPACE), False).to_numpy(zero_copy_only=False)):
+        starts[at[i] : at[i + 1]] = False
+    starts[at] = True
+    first = np.flatnonzero(starts[:-1])
+    bounds = np.append(first, len(raw))
+    return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(raw)), np.searchsorted(first, at)
+
+
+class ByteTokens(dict):
+    """Maps a stretch of text to its ids (little-endian 32-bit); a tokenizer finds those not seen before."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -58,15 +77,42 @@ class ByteTokens(dict):
         super().__init__()
         self.library = Tokenizer.from_file(path)
         self.size = self.library.get_vocab_size()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        chunks = [[t] if OTHER_SPACE.search(t) else CHUNK.findall(t) for t in texts]
+        # A byte-level vocabulary writes every byte as one character.
+        vocabulary = self.library.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of ids before each text and at the end."""
+        found, at = stretches(texts)
+        found = found.dictionary_encode()
+        different, place = found.dictionary.to_pylist(), found.indices.to_numpy()
         if len(self) >= REMEMBERED:
             self.clear()
-        new = list({c for found in chunks for c in found} - self.keys())
-        for chunk, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[chunk] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, found)) for found in chunks]
+        self._learn([s for s in different if s not in self])
+        coded = [self[s] for s in different]
+        ids, size = np.frombuffer(b"".join(coded), "<u4"), np.array([len(c) // 4 for c in coded], np.int64)
+        start, size = (np.cumsum(size) - size)[place], size[place]
+        ends = np.concatenate(([0], np.cumsum(size)))
+        return ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])], ends[at]
+
+    def _learn(self, new: list[str]) -> None:
+        # Stretches that begin with white space and end without it also encode end to end as they do alone.
+        joined = [s for s in new if s[0] in " \n" and s[-1] != " " and s[-1].isprintable()]
+        for i in range(0, len(joined), JOINED):
+            self._learn_joined(joined[i : i + JOINED])
+        new = [s for s in new if s not in self]
+        for stretch, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self[stretch] = np.array(found.ids, "<u4").tobytes()
+
+    def _learn_joined(self, new: list[str]) -> None:
+        """Encode stretches as one text and tell their ids apart by the bytes these stand for; learn none if that fails."""
+        ids = np.array(self.library.encode_batch_fast(["".join(new)], add_special_tokens=False)[0].ids, "<u4")
+        ends, sizes = np.cumsum([len(s.encode()) for s in new]), np.cumsum(self.sizes[ids])
+        last = np.searchsorted(sizes, ends)
+        if last[-1] < len(ids) and np.array_equal(sizes[last], ends):
+            raw, cuts = ids.tobytes(), [0, *(4 * (last + 1)).tolist()]
+            self.update(zip(new, [raw[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
 
 
 @lru_cache(1)
@@ -156,10 +202,12 @@ def encode_texts(documents: DataFrame, tokenizer: str, end_id: int) -> tuple[Dat
     width = id_type(alphabet)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = load(SparkFiles.get(name)), np.array([end_id], "<u4").tobytes()
+        tokens = load(SparkFiles.get(name))
         for block in blocks(batches):
-            coded = [ids + end for ids in tokens.encode([t or "" for t in block.column("text").to_pylist()])]
-            yield record(doc_id=block.column("doc_id"), ids=pa.array([np.frombuffer(ids, "<u4").astype(width).tobytes() for ids in coded], pa.binary()))
+            ids, at = tokens.encode(block.column("text"))
+            ids = np.insert(ids, at[1:], end_id).astype(width)
+            at = ((at + np.arange(len(at))) * ids.itemsize).astype(np.int32)
+            yield record(doc_id=block.column("doc_id"), ids=pa.BinaryArray.from_buffers(pa.binary(), block.num_rows, [None, pa.py_buffer(at), pa.py_buffer(ids)]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(alphabet, np.int64)

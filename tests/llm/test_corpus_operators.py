@@ -23,7 +23,7 @@ from quantfold.llm.passages import remove_repeated_passages
 from quantfold.llm.pieces import encode_pieces, share_file
 from quantfold.llm.quality_rules import base_rules, filter_quality
 from quantfold.llm.text import Block
-from quantfold.llm.token_files import Frequencies, decode_block, encode_block, read_token_files, write_token_files
+from quantfold.llm.token_files import ByteTokens, Frequencies, decode_block, encode_block, read_token_files, write_token_files
 from quantfold.llm.toxicity import score_toxicity, train_toxicity
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -167,6 +167,15 @@ def test_blocks_read_back_also_from_a_checkpoint():
         decode_block(data[:50] + b"x" + data[51:], table)
 
 
+def test_words_are_encoded_once_whatever_follows_them():
+    tokens = ByteTokens(f"{TOKENIZERS}/byte_bpe_50k.json")
+    texts = ["word word, word. word", None, "", " word\n\n word,word  ", "caf\u00e9, 3.5 \u00d7, don't", "a\tb c \u200b d", "<|endoftext|> x"]
+    ids, at = tokens.encode(pa.array(texts[:1]))
+    assert sorted(tokens) == [" word", ",", ".", "word"]
+    ids, at = tokens.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in pairwise(at)] == [tokens.library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_keep_order_and_ids(spark, documents, texts, scratch):
     from tokenizers import Tokenizer
 
