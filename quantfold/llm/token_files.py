@@ -37,6 +37,7 @@ SCALE_BITS = 20
 LOWEST = np.uint64(1 << 31)
 HEADER = struct.Struct("<4s6I")
 BLOCK_IDS = 1 << 18
+ENCODED_BYTES = 6_000_000
 
 #: White space other than spaces and newlines, and characters that some tables count as such.
 OTHER_SPACE = "[\\t\\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]"
@@ -203,7 +204,8 @@ def encode_texts(documents: DataFrame, tokenizer: str, end_id: int) -> tuple[Dat
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = load(SparkFiles.get(name))
-        for block in blocks(batches):
+        # Larger blocks repeat more words.
+        for block in blocks(batches, limit=ENCODED_BYTES):
             ids, at = tokens.encode(block.column("text"))
             ids = np.insert(ids, at[1:], end_id).astype(width)
             at = ((at + np.arange(len(at))) * ids.itemsize).astype(np.int32)
