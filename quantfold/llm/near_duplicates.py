@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quantfold.llm.components import connected_components
 from quantfold.llm.text import Block, lists, mix, per_block, record, sets_of, sums
+from quantfold.session import shuffles_freed
 
 SHINGLE_WORDS = 5
 SIMILARITY = 75
@@ -172,7 +173,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     copies = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
     firsts = named.join(copies.withColumnRenamed("first", "doc_id"), ["set_a", "set_b", "doc_id"])
     firsts = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "left", "right", "bits")
-    near = link(shared_tables(firsts), rows.where("doc_id is not null"), firsts)
+    with shuffles_freed(documents.sparkSession):
+        near = link(shared_tables(firsts), rows.where("doc_id is not null"), firsts)
     members = named.select("doc_id", "set_a", "set_b").join(copies, ["set_a", "set_b"]).select("doc_id", "first")
     classes = members.join(near.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
     classes = classes.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))

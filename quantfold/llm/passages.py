@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quantfold.llm.components import connected_components
 from quantfold.llm.text import Block, lists, mix, per_block, record
-from quantfold.session import job_dir
+from quantfold.session import job_dir, shuffles_freed
 
 #: A passage has twice as many words as a stretch, and so one stretch more than a stretch has words.
 STRETCH = 12
@@ -210,8 +210,10 @@ def repeated_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
 
 def repeated_runs(stretches: DataFrame, documents: DataFrame) -> DataFrame:
     """(doc_id, first, start, size) of every run of ``PASSAGE`` words that an earlier document has."""
-    shared = stretches.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last").select("key").checkpoint()
-    starts = stretches.join(shared, "key").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    # With a window, stretches are shuffled once, not once to find the shared ones and once to join them.
+    same = Window.partitionBy("key")
+    placed = stretches.select("key", "doc_id", "start").withColumn("first", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same))
+    starts = placed.where("first <> last").groupBy("doc_id").agg(F.collect_list("start").alias("starts")).checkpoint()
     runs = per_block(documents.join(starts, "doc_id"), _runs, "left long, right long, doc_id long, start int")
     found = runs.withColumn("first", F.min("doc_id").over(Window.partitionBy("left", "right")))
     return found.where("doc_id > first").select("doc_id", "first", "start", F.lit(PASSAGE).alias("size"))
@@ -266,12 +268,15 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = rows.where("doc_id is not null")
-    folder = job_dir(documents.sparkSession, "passages")
-    per_block(named, _keys, "key long, doc_id long, start int, size int, bands array<long>, bits array<long>").write.parquet(f"{folder}/keys")
-    keys = documents.sparkSession.read.parquet(f"{folder}/keys")
-    found = repeated_runs(keys.where("size(bands) = 0"), named).unionByName(repeated_lines(keys.where("size(bands) > 0"), named))
-    repeats = found.groupBy("doc_id", "first").agg(F.collect_list(F.struct("start", "size")).alias("spans")).checkpoint()
-    clusters = connected_components(repeats.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    spark = documents.sparkSession
+    folder = job_dir(spark, "passages")
+    with shuffles_freed(spark):
+        per_block(named, _keys, "key long, doc_id long, start int, size int, bands array<long>, bits array<long>").write.parquet(f"{folder}/keys")
+        keys = spark.read.parquet(f"{folder}/keys")
+        runs = repeated_runs(keys.where("size(bands) = 0"), named).groupBy("doc_id", "first").agg(F.collect_list(F.struct("start", "size")).alias("spans")).checkpoint()
+        lines = repeated_lines(keys.where("size(bands) > 0"), named).groupBy("doc_id", "first").agg(F.collect_list(F.struct("start", "size")).alias("spans")).checkpoint()
+        repeats = runs.unionByName(lines)
+        clusters = connected_components(repeats.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))).checkpoint()
     found = repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"), F.array_sort(F.collect_set("first")).alias("earlier"))
     found = clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster_id")).join(found, "doc_id", "left")
     nothing = F.array().cast("array<bigint>")

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from itertools import pairwise, product
 
@@ -22,7 +23,7 @@ from quantfold.llm.near_duplicates import group_near_duplicates
 from quantfold.llm.passages import remove_repeated_passages
 from quantfold.llm.pieces import encode_pieces, share_file
 from quantfold.llm.quality_rules import base_rules, filter_quality
-from quantfold.llm.text import Block
+from quantfold.llm.text import Block, blocks
 from quantfold.llm.token_files import ByteTokens, Frequencies, decode_block, encode_block, read_token_files, write_token_files
 from quantfold.llm.toxicity import score_toxicity, train_toxicity
 
@@ -346,3 +347,21 @@ def test_pipeline_stages_take_odd_rows(documents):
         assert kept.columns == docs.columns and {2, 3, 5} <= {r.doc_id for r in kept.collect()} and stage(docs.sparkSession, docs.limit(0), "").count() == 0
     cut = {r.doc_id: r for r in kept.collect()}
     assert passage in cut[2].text and passage not in cut[3].text and cut[3].n_chars == len(cut[3].text) and 4 not in cut
+
+
+def test_blocks_hold_a_megabyte_of_text():
+    texts = pa.RecordBatch.from_arrays([pa.array(["a" * 300_000] * 7 + ["b" * 2_000_000])], names=["text"])
+    assert [b.num_rows for b in blocks([texts])] == [3, 3, 1, 1]
+
+
+def test_steps_of_passage_removal_leave_no_shuffle_files(spark):
+    files = lambda: {f for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    passage = prose(60)
+    documents = spark.createDataFrame([(i, f"{prose(30)} {passage} {prose(30)}") for i in range(6)], "doc_id long, text string").checkpoint()
+    before = files()
+    found = remove_repeated_passages(documents)
+    until = time.monotonic() + 20  # files are deleted in the background
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not files() - before
+    assert [r.n_removed >= 60 for r in found.orderBy("doc_id").collect()] == [False] + [True] * 5
